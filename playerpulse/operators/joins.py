@@ -1,0 +1,29 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables up to this many rows are broadcast to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast only when it is proven small.
+
+    The row count is measured (one cheap job over a dimension table); a larger
+    table is returned unchanged, and the join falls back to a shuffle or to the
+    broadcast adaptive execution chooses from runtime sizes.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
+
+
+def null_safe_join_cond(left: DataFrame, right: DataFrame, cols: list[str]):
+    """Equality on every column of ``cols``, with nulls equal to nulls."""
+    cond = None
+    for c in cols:
+        part = left[c].eqNullSafe(right[c])
+        cond = part if cond is None else cond & part
+    return cond
