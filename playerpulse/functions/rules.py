@@ -111,3 +111,21 @@ def utc_date(ts: Column) -> Column:
 def utc_midnight_micros(d: Column, plus_days: int = 0) -> Column:
     """Microseconds since the epoch at UTC midnight starting ``d + plus_days``."""
     return (F.unix_date(d).cast("long") + F.lit(plus_days)) * F.lit(86_400_000_000)
+
+
+def sql_round2(num: str, den: str) -> str:
+    """DuckDB text for ``round(num / den, 2)``, half away from zero, computed
+    in integers: ``num`` and ``den`` must be integer expressions and the
+    result is null unless ``den > 0``.  Used by the reference SQL that states
+    what reports return."""
+    n = f"CAST(({num}) AS HUGEINT)"
+    d = f"CAST(({den}) AS HUGEINT)"
+    return (
+        f"(CASE WHEN {d} > 0 THEN CAST(CAST(sign({n}) * ((200 * abs({n}) + {d}) // (2 * {d})) "
+        f"AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) END)"
+    )
+
+
+def sql_window(col: str, w: ReportWindow) -> str:
+    """DuckDB text for ``start <= col < end``."""
+    return f"({col} >= DATE '{w.start}' AND {col} < DATE '{w.end}')"

@@ -194,3 +194,86 @@ def ab_revenue_lift_interval(
         (lift - F.lit(Z_95) * se).alias("ci_low"),
         (lift + F.lit(Z_95) * se).alias("ci_high"),
     )
+
+
+# Reference SQL (DuckDB) stating what the experiment reports return.
+def _ab_summary_sql() -> str:
+    from playerpulse.functions.rules import sql_round2
+
+    return f"""
+SELECT test_group, COUNT(*)::BIGINT AS assigned_players,
+       SUM(deposit_converted)::BIGINT AS deposit_conversions,
+       {sql_round2('100 * SUM(deposit_converted)', 'COUNT(*)')} AS deposit_conversion_rate_pct,
+       SUM(retained_14d)::BIGINT AS retained_14d_players,
+       {sql_round2('100 * SUM(retained_14d)', 'COUNT(*)')} AS retention_14d_rate_pct,
+       {sql_round2('SUM(revenue_14d) * 100', '100 * COUNT(revenue_14d)')} AS avg_revenue_14d,
+       CAST(SUM(revenue_14d) AS DECIMAL(38,2)) AS total_revenue_14d
+FROM ab_test_assignments GROUP BY test_group
+"""
+
+
+AB_SUMMARY_SQL = _ab_summary_sql()
+
+ARM_STATS_SQL = """
+SELECT test_group, COUNT(*)::BIGINT AS users, SUM(deposit_converted)::BIGINT AS converted,
+       CAST(SUM(deposit_converted) AS DOUBLE) / COUNT(*) AS conversion_rate,
+       CAST(SUM(revenue_14d) AS DOUBLE) / NULLIF(COUNT(revenue_14d), 0) AS mean_revenue_14d
+FROM ab_test_assignments GROUP BY test_group
+"""
+
+
+def _ab_lift_sql() -> str:
+    from playerpulse.functions.rules import sql_round2
+
+    r = sql_round2
+    lift = "(vc * cn - cc * vn)"
+    return f"""
+WITH g AS (
+    SELECT test_group, COUNT(*) AS n, SUM(deposit_converted) AS x,
+           CAST(SUM(revenue_14d) * 100 AS HUGEINT) AS cents, COUNT(revenue_14d) AS k
+    FROM ab_test_assignments GROUP BY test_group
+), p AS (
+    SELECT MAX(CASE WHEN test_group = 'Control' THEN n END) AS cn,
+           MAX(CASE WHEN test_group = 'Control' THEN x END) AS cc,
+           MAX(CASE WHEN test_group = 'Control' THEN cents END) AS cs,
+           MAX(CASE WHEN test_group = 'Control' THEN k END) AS ck,
+           MAX(CASE WHEN test_group = 'Variant' THEN n END) AS vn,
+           MAX(CASE WHEN test_group = 'Variant' THEN x END) AS vc,
+           MAX(CASE WHEN test_group = 'Variant' THEN cents END) AS vs,
+           MAX(CASE WHEN test_group = 'Variant' THEN k END) AS vk
+    FROM g
+)
+SELECT cn::BIGINT AS control_users, cc::BIGINT AS control_converted,
+       {r('100 * cc', 'cn')} AS control_conversion_rate_pct,
+       vn::BIGINT AS variant_users, vc::BIGINT AS variant_converted,
+       {r('100 * vc', 'vn')} AS variant_conversion_rate_pct,
+       {r('100 * ' + lift, 'vn * cn')} AS absolute_lift_points,
+       {r('100 * ' + lift, 'cc * vn')} AS relative_lift_pct,
+       {r('cs', '100 * ck')} AS control_avg_revenue_14d,
+       {r('vs', '100 * vk')} AS variant_avg_revenue_14d,
+       {r('vs * ck - cs * vk', '100 * vk * ck')} AS avg_revenue_lift
+FROM p
+"""
+
+
+AB_LIFT_SQL = _ab_lift_sql()
+
+AB_REVENUE_LIFT_INTERVAL_SQL = """
+WITH a AS (
+    SELECT COUNT(CASE WHEN test_group = 'Control' THEN revenue_14d END) AS nc,
+           AVG(CASE WHEN test_group = 'Control' THEN CAST(revenue_14d AS DOUBLE) END) AS mc,
+           VAR_SAMP(CASE WHEN test_group = 'Control' THEN CAST(revenue_14d AS DOUBLE) END) AS vc,
+           COUNT(CASE WHEN test_group = 'Variant' THEN revenue_14d END) AS nv,
+           AVG(CASE WHEN test_group = 'Variant' THEN CAST(revenue_14d AS DOUBLE) END) AS mv,
+           VAR_SAMP(CASE WHEN test_group = 'Variant' THEN CAST(revenue_14d AS DOUBLE) END) AS vv
+    FROM ab_test_assignments
+), b AS (
+    SELECT nc, nv,
+           CASE WHEN nc >= 2 THEN mc END AS mc, CASE WHEN nv >= 2 THEN mv END AS mv,
+           CASE WHEN nc >= 2 AND nv >= 2 THEN sqrt(vv / nv + vc / nc) END AS se
+    FROM a
+)
+SELECT nc::BIGINT AS control_n, nv::BIGINT AS variant_n, mc AS control_mean, mv AS variant_mean,
+       mv - mc AS lift, se, (mv - mc) - 1.959964 * se AS ci_low, (mv - mc) + 1.959964 * se AS ci_high
+FROM b
+"""

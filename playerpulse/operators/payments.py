@@ -76,3 +76,46 @@ def payment_method_mix(payments: DataFrame, w: ReportWindow = Q1_2026) -> DataFr
         )
         .orderBy("transaction_type", F.col("payment_method").asc_nulls_last())
     )
+
+
+# Reference SQL (DuckDB) stating what the payment jobs return.
+DEDUPE_TRANSACTIONS_SQL = """
+SELECT transaction_id, player_id, transaction_date, transaction_type, amount, payment_method, notes,
+       MIN(ingested_at) AS ingested_at
+FROM payment_txns
+GROUP BY transaction_id, player_id, transaction_date, transaction_type, amount, payment_method, notes
+"""
+
+LOAD_TRANSACTIONS_QUARANTINE_SQL = """
+SELECT * FROM (
+    SELECT *,
+           CASE WHEN player_id IS NULL THEN 'missing_player'
+                WHEN amount IS NULL OR amount < 0 THEN 'invalid_amount'
+                WHEN transaction_date IS NULL OR transaction_date < DATE '2026-01-01'
+                     OR transaction_date >= DATE '2026-04-01' THEN 'invalid_date'
+           END AS reason
+    FROM payment_txns
+) WHERE reason IS NOT NULL
+"""
+
+
+def _mix_sql() -> str:
+    from playerpulse.functions.rules import sql_round2
+
+    return f"""
+WITH v AS (
+    SELECT payment_method, transaction_type, SUM(amount) AS volume, COUNT(*) AS rows,
+           COUNT(DISTINCT player_id) AS players
+    FROM payment_txns
+    WHERE transaction_date >= DATE '2026-01-01' AND transaction_date < DATE '2026-04-01'
+      AND player_id IS NOT NULL AND amount >= 0 AND transaction_type IN ('deposit', 'withdrawal')
+    GROUP BY payment_method, transaction_type
+), t AS (SELECT transaction_type, SUM(volume) AS total FROM v GROUP BY transaction_type)
+SELECT v.payment_method, v.transaction_type, CAST(v.volume AS DECIMAL(38,2)) AS volume,
+       v.rows::BIGINT AS rows, v.players::BIGINT AS players,
+       {sql_round2('100 * CAST(v.volume * 100 AS HUGEINT)', 'CAST(t.total * 100 AS HUGEINT)')} AS share_pct
+FROM v JOIN t ON v.transaction_type = t.transaction_type
+"""
+
+
+PAYMENT_METHOD_MIX_SQL = _mix_sql()

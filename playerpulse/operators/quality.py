@@ -212,3 +212,102 @@ def dq_summary(offenders: dict[str, DataFrame]) -> DataFrame:
         .orderBy("_order")
         .select("check_name", "offending_rows", (F.col("offending_rows") == 0).alias("passed"))
     )
+
+
+# Reference SQL (DuckDB) stating what each check returns.
+DQ_DUPLICATE_TRANSACTION_IDS_SQL = """
+SELECT transaction_id, COUNT(*)::BIGINT AS duplicate_count
+FROM payment_txns GROUP BY transaction_id HAVING COUNT(*) > 1
+"""
+DQ_MISSING_TRANSACTION_PLAYER_SQL = "SELECT * FROM payment_txns WHERE player_id IS NULL"
+DQ_NEGATIVE_TRANSACTIONS_SQL = "SELECT * FROM payment_txns WHERE amount < 0"
+DQ_OUT_OF_WINDOW_TRANSACTIONS_SQL = """
+SELECT * FROM payment_txns
+WHERE transaction_date < DATE '2026-01-01' OR transaction_date >= DATE '2026-04-01'
+"""
+DQ_ORPHAN_SESSIONS_SQL = """
+SELECT s.* FROM play_sessions s
+WHERE NOT EXISTS (SELECT 1 FROM players p WHERE p.player_id = s.player_id)
+"""
+DQ_ORPHAN_BONUSES_SQL = """
+SELECT b.* FROM bonuses b
+WHERE NOT EXISTS (SELECT 1 FROM campaigns c WHERE c.campaign_id = b.campaign_id)
+"""
+DQ_ORPHAN_TRANSACTIONS_SQL = """
+SELECT t.* FROM payment_txns t
+WHERE t.player_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM players p WHERE p.player_id = t.player_id)
+"""
+DQ_BONUS_OUTSIDE_CAMPAIGN_DATES_SQL = """
+SELECT b.*, c.start_date AS campaign_start, c.end_date AS campaign_end
+FROM bonuses b JOIN campaigns c ON b.campaign_id = c.campaign_id
+WHERE b.bonus_date IS NOT NULL
+  AND ((c.start_date IS NOT NULL AND b.bonus_date < c.start_date)
+       OR (c.end_date IS NOT NULL AND b.bonus_date > c.end_date))
+"""
+DQ_SESSIONS_BEFORE_REGISTRATION_SQL = """
+SELECT s.*, p.registration_date
+FROM play_sessions s JOIN players p ON s.player_id = p.player_id
+WHERE p.registration_date IS NOT NULL AND s.activity_date < p.registration_date
+"""
+DQ_DUPLICATE_PRIMARY_KEYS_SQL = """
+SELECT 'players' AS table_name, player_id AS key_value, COUNT(*)::BIGINT AS row_count,
+       COUNT(DISTINCT players)::BIGINT AS distinct_rows
+FROM players GROUP BY player_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'play_sessions', session_id, COUNT(*)::BIGINT, COUNT(DISTINCT play_sessions)::BIGINT
+FROM play_sessions GROUP BY session_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'campaigns', campaign_id, COUNT(*)::BIGINT, COUNT(DISTINCT campaigns)::BIGINT
+FROM campaigns GROUP BY campaign_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'bonuses', bonus_id, COUNT(*)::BIGINT, COUNT(DISTINCT bonuses)::BIGINT
+FROM bonuses GROUP BY bonus_id HAVING COUNT(*) > 1
+"""
+DQ_UNKNOWN_CATEGORIES_SQL = """
+SELECT 'payment_txns' AS table_name, 'transaction_type' AS column_name, transaction_type AS value,
+       COUNT(*)::BIGINT AS rows
+FROM payment_txns
+WHERE transaction_type IS NULL OR transaction_type NOT IN ('deposit', 'withdrawal')
+GROUP BY transaction_type
+UNION ALL
+SELECT 'bonuses', 'bonus_status', bonus_status, COUNT(*)::BIGINT FROM bonuses
+WHERE bonus_status IS NULL OR bonus_status NOT IN ('Redeemed', 'Expired', 'Cancelled')
+GROUP BY bonus_status
+UNION ALL
+SELECT 'ab_test_assignments', 'test_group', test_group, COUNT(*)::BIGINT FROM ab_test_assignments
+WHERE test_group IS NULL OR test_group NOT IN ('Control', 'Variant')
+GROUP BY test_group
+"""
+
+
+def _oversized_sql() -> str:
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*)::BIGINT AS offending_rows, "
+        f"MAX(length({c}))::INTEGER AS max_length FROM {t} WHERE length({c}) > {n} HAVING COUNT(*) > 0"
+        for t, limits in TEXT_LIMITS.items()
+        for c, n in limits.items()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+DQ_OVERSIZED_TEXT_SQL = _oversized_sql()
+
+DQ_SUMMARY_SQL = """
+WITH c AS (
+    SELECT 1 AS o, 'duplicate_transaction_ids' AS check_name,
+           (SELECT COUNT(*) FROM (SELECT transaction_id FROM payment_txns GROUP BY transaction_id
+                                  HAVING COUNT(*) > 1)) AS n
+    UNION ALL SELECT 2, 'missing_transaction_player', (SELECT COUNT(*) FROM payment_txns WHERE player_id IS NULL)
+    UNION ALL SELECT 3, 'negative_transaction_amount', (SELECT COUNT(*) FROM payment_txns WHERE amount < 0)
+    UNION ALL SELECT 4, 'out_of_window_transaction',
+           (SELECT COUNT(*) FROM payment_txns
+            WHERE transaction_date < DATE '2026-01-01' OR transaction_date >= DATE '2026-04-01')
+    UNION ALL SELECT 5, 'orphan_session',
+           (SELECT COUNT(*) FROM play_sessions s
+            WHERE NOT EXISTS (SELECT 1 FROM players p WHERE p.player_id = s.player_id))
+    UNION ALL SELECT 6, 'orphan_bonus',
+           (SELECT COUNT(*) FROM bonuses b
+            WHERE NOT EXISTS (SELECT 1 FROM campaigns x WHERE x.campaign_id = b.campaign_id))
+)
+SELECT check_name, n::BIGINT AS offending_rows, n = 0 AS passed FROM c ORDER BY o
+"""

@@ -227,3 +227,139 @@ def top_churn_risk(
         .orderBy(F.col("estimated_ngr").desc(), F.col("player_id").asc())
         .limit(k)
     )
+
+
+# Reference SQL (DuckDB) stating what the retention reports return.
+def _retention_sql(key: str, name: str) -> str:
+    from playerpulse.functions.rules import sql_round2
+
+    idle = "date_diff('day', la, DATE '2026-04-01')"
+    churn = f"COUNT(CASE WHEN {idle} >= 30 THEN 1 END)"
+    return f"""
+WITH last AS (
+    SELECT player_id, MAX(activity_date) AS la FROM play_sessions
+    WHERE activity_date >= DATE '2026-01-01' AND activity_date < DATE '2026-04-01'
+    GROUP BY player_id
+), pp AS (
+    SELECT {key} AS k, l.la FROM players p LEFT JOIN last l ON p.player_id = l.player_id
+)
+SELECT k AS {name}, COUNT(*)::BIGINT AS total_players,
+       COUNT(CASE WHEN la IS NULL THEN 1 END)::BIGINT AS no_q1_activity_players,
+       {churn}::BIGINT AS churn_risk_players,
+       COUNT(CASE WHEN {idle} BETWEEN 14 AND 29 THEN 1 END)::BIGINT AS at_risk_players,
+       COUNT(CASE WHEN {idle} < 14 THEN 1 END)::BIGINT AS active_players,
+       {sql_round2('100 * ' + churn, 'COUNT(*)')} AS churn_risk_rate_pct
+FROM pp GROUP BY k
+"""
+
+
+_CLEAN_SEGMENT = (
+    "CASE WHEN lower(trim(regexp_replace(p.initial_segment, '\\s+', ' ', 'g'))) = '' THEN NULL "
+    "ELSE lower(trim(regexp_replace(p.initial_segment, '\\s+', ' ', 'g'))) END"
+)
+
+RETENTION_BY_SEGMENT_SQL = _retention_sql("p.initial_segment", "initial_segment")
+RETENTION_BY_COUNTRY_SQL = _retention_sql("p.country", "country")
+RETENTION_BY_CHANNEL_SQL = _retention_sql("p.acquisition_channel", "acquisition_channel")
+RETENTION_BY_CLEAN_SEGMENT_SQL = _retention_sql(_CLEAN_SEGMENT, "segment")
+
+
+def _cohort_sql() -> str:
+    from playerpulse.functions.rules import sql_round2
+
+    months = [("jan", "2026-01-01"), ("feb", "2026-02-01"), ("mar", "2026-03-01")]
+    active = {t: f"COUNT(DISTINCT CASE WHEN a.m = DATE '{d}' THEN c.player_id END)" for t, d in months}
+    cols = ",\n       ".join(f"{active[t]}::BIGINT AS active_{t}_players" for t, _ in months)
+    pcts = ",\n       ".join(
+        f"{sql_round2('100 * ' + active[t], 'COUNT(DISTINCT c.player_id)')} AS {t}_retention_pct" for t, _ in months
+    )
+    return f"""
+WITH c AS (
+    SELECT player_id, CAST(date_trunc('month', registration_date) AS DATE) AS rm FROM players
+), a AS (
+    SELECT player_id, CAST(date_trunc('month', activity_date) AS DATE) AS m, COUNT(DISTINCT activity_date) AS d
+    FROM play_sessions
+    WHERE activity_date >= DATE '2026-01-01' AND activity_date < DATE '2026-04-01'
+    GROUP BY ALL
+)
+SELECT c.rm AS registration_month, COUNT(DISTINCT c.player_id)::BIGINT AS cohort_size,
+       {cols},
+       {pcts}
+FROM c LEFT JOIN a ON c.player_id = a.player_id
+GROUP BY c.rm
+"""
+
+
+COHORT_RETENTION_SQL = _cohort_sql()
+
+
+def _tenure_sql() -> str:
+    from playerpulse.functions.rules import sql_round2
+
+    return f"""
+WITH c AS (
+    SELECT player_id, CAST(date_trunc('month', registration_date) AS DATE) AS rm
+    FROM players WHERE registration_date IS NOT NULL
+), sz AS (SELECT rm, COUNT(*) AS n FROM c GROUP BY rm),
+a AS (
+    SELECT c.rm, s.player_id,
+           (year(s.activity_date) - year(c.rm)) * 12 + month(s.activity_date) - month(c.rm) AS t
+    FROM play_sessions s JOIN c ON s.player_id = c.player_id
+    WHERE s.activity_date IS NOT NULL
+)
+SELECT a.rm AS registration_month, CAST(a.t AS INTEGER) AS tenure_month, sz.n::BIGINT AS cohort_size,
+       COUNT(DISTINCT a.player_id)::BIGINT AS active_players,
+       {sql_round2('100 * COUNT(DISTINCT a.player_id)', 'sz.n')} AS retention_pct
+FROM a JOIN sz ON a.rm = sz.rm
+WHERE a.t BETWEEN 0 AND 6
+GROUP BY a.rm, a.t, sz.n
+"""
+
+
+COHORT_RETENTION_BY_TENURE_SQL = _tenure_sql()
+
+# The original report's shape: raw sessions and raw bonuses joined to players
+# before summing, so sums repeat once per row of the other side.
+TOP_CHURN_RISK_SQL = """
+WITH pv AS (
+    SELECT p.player_id, p.country, p.initial_segment,
+           MAX(s.activity_date) AS la,
+           COUNT(DISTINCT s.session_id) AS ts,
+           SUM(s.stake_amount - s.win_amount) AS ggr,
+           COALESCE(SUM(CASE WHEN b.bonus_status = 'Redeemed' THEN b.bonus_amount ELSE 0 END), 0) AS cost
+    FROM players p
+    LEFT JOIN play_sessions s ON p.player_id = s.player_id
+         AND s.activity_date >= DATE '2026-01-01' AND s.activity_date < DATE '2026-04-01'
+    LEFT JOIN bonuses b ON p.player_id = b.player_id
+         AND b.bonus_date >= DATE '2026-01-01' AND b.bonus_date < DATE '2026-04-01'
+    GROUP BY p.player_id, p.country, p.initial_segment
+)
+SELECT player_id, country, initial_segment, la AS last_activity_date,
+       CAST(date_diff('day', la, DATE '2026-04-01') AS INTEGER) AS days_since_last_activity,
+       ts::BIGINT AS total_sessions,
+       CAST(COALESCE(ggr, 0) AS DECIMAL(38,2)) AS ggr,
+       CAST(COALESCE(cost, 0) AS DECIMAL(38,2)) AS bonus_cost,
+       CAST(COALESCE(ggr, 0) - COALESCE(cost, 0) AS DECIMAL(38,2)) AS estimated_ngr
+FROM pv
+WHERE la IS NOT NULL AND date_diff('day', la, DATE '2026-04-01') >= 30
+ORDER BY estimated_ngr DESC, player_id
+LIMIT 25
+"""
+
+
+def _churn_all_sql() -> str:
+    from playerpulse.operators.kpis import PLAYER_KPIS_SQL
+
+    return f"""
+WITH k AS ({PLAYER_KPIS_SQL})
+SELECT player_id, country, initial_segment, last_activity_date,
+       CAST(date_diff('day', last_activity_date, DATE '2026-04-01') AS INTEGER) AS days_since_last_activity,
+       total_sessions, ggr, redeemed_bonus_cost AS bonus_cost, ngr AS estimated_ngr
+FROM k WHERE retention_status = 'Churn Risk'
+"""
+
+
+CHURN_RISK_PLAYERS_ALL_SQL = _churn_all_sql()
+TOP_CHURN_RISK_CORRECTED_SQL = (
+    f"SELECT * FROM ({CHURN_RISK_PLAYERS_ALL_SQL}) ORDER BY estimated_ngr DESC, player_id LIMIT 25"
+)
