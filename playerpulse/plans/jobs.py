@@ -277,3 +277,30 @@ def dq_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     for name, df in offenders.items():
         store.write(f"dq_{name}", df)
     return quality.dq_summary({name: store.read(f"dq_{name}") for name in offenders})
+
+
+# -- stored tables and end-to-end runs ---------------------------------------
+def partitioned_fact_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write sessions, payments and bonuses partitioned by business month and
+    report the rows of every partition."""
+    from playerpulse.plans.fact_store import partition_counts, write_fact_tables
+
+    t = read_tables(spark, folder)
+    store = store_for(spark, "partitioned_fact_store")
+    facts = {"play_sessions": t.sessions, "payment_txns": t.payments, "bonuses": t.bonuses}
+    write_fact_tables(store, facts)
+    return partition_counts(store, list(facts))
+
+
+def analysis_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run checks and then every report, each written to its own table."""
+    from playerpulse.plans.analysis import run_analysis
+
+    return run_analysis(read_tables(spark, folder), store_for(spark, "analysis_run"))
+
+
+def kpi_consistency_checks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Invariants that must hold between the reports before publishing."""
+    from playerpulse.plans.analysis import consistency_checks
+
+    return consistency_checks(read_tables(spark, folder))

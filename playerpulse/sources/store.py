@@ -18,7 +18,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +54,10 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Latest commit per table as written or read by this process.  One
+        # process writes a table at a time; a concurrent writer would fail on
+        # the commit folder it shares with this one.
+        self._latest: dict[str, Commit] = {}
 
     # -- commits -----------------------------------------------------------
     def _table_dir(self, name: str) -> str:
@@ -61,6 +65,14 @@ class TableStore:
 
     def latest(self, name: str) -> Commit | None:
         """The table's latest commit, or None if it was never written."""
+        if name in self._latest:
+            return self._latest[name]
+        c = self._read_latest(name)
+        if c is not None:
+            self._latest[name] = c
+        return c
+
+    def _read_latest(self, name: str) -> Commit | None:
         glob = f"{self._table_dir(name)}/_commits/*"
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).json(glob).orderBy(F.col("seq").desc()).limit(1).collect()
@@ -91,6 +103,7 @@ class TableStore:
         # sequence number fails instead of overwriting.
         path = f"{self._table_dir(name)}/_commits/{c.seq:012d}"
         self.spark.createDataFrame([row], _COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(path)
+        self._latest[name] = c
 
     # -- reading -----------------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -122,24 +135,30 @@ class TableStore:
         name: str,
         df: DataFrame,
         mode: str = "replace",
-        partition_col: str | None = None,
-        batch_id: str | None = None,
+        partition_by: str | Column | None = None,
+        batch_id: str | list[str] | None = None,
     ) -> bool:
         """Write ``df`` as table ``name`` and commit it.
 
         ``mode`` is ``replace`` (the new rows are the whole table), ``append``
         (added to the current rows) or ``replace_partitions`` (partitions
-        present in ``df`` replace the stored ones, others stay).  With a
-        ``batch_id`` already committed nothing is written and False is
-        returned.
+        present in ``df`` replace the stored ones, others stay).
+        ``partition_by`` is a column name or expression whose value picks the
+        partition; it is not added to the stored rows.  ``batch_id`` is one
+        id or a list of the ids the rows carry; when all of them are already
+        committed nothing is written and False is returned.
         """
         prev = self.latest(name)
-        if batch_id is not None and prev is not None and batch_id in prev.batches:
+        ids = [] if batch_id is None else [batch_id] if isinstance(batch_id, str) else list(batch_id)
+        if ids and prev is not None and set(ids) <= set(prev.batches):
             return False
         data_dir = f"{self._table_dir(name)}/data/{uuid.uuid4().hex}"
-        part_col = partition_col or (prev.partition_col if prev else None)
-        if part_col:
-            keyed = df.withColumn(_PART, F.coalesce(F.col(part_col).cast("string"), F.lit(_NULL_KEY)))
+        if partition_by is None and prev is not None and prev.partition_col:
+            raise ValueError(f"table {name} is partitioned; pass partition_by")
+        part_col = None if partition_by is None else str(partition_by)
+        if partition_by is not None:
+            key = F.col(partition_by) if isinstance(partition_by, str) else partition_by
+            keyed = df.withColumn(_PART, F.coalesce(key.cast("string"), F.lit(_NULL_KEY)))
             keyed.write.partitionBy(_PART).parquet(data_dir)
             new_parts = self._listed_partitions(data_dir)
         else:
@@ -155,10 +174,22 @@ class TableStore:
             parts = [(k, p) for k, p in old_parts if k not in touched] + new_parts
         else:
             raise ValueError(f"unknown mode {mode}")
-        batches = (prev.batches if prev else []) + ([batch_id] if batch_id is not None else [])
+        batches = (prev.batches if prev else []) + ids
         self._commit(name, Commit((prev.seq + 1) if prev else 1, df.schema, part_col, parts, batches))
         return True
 
+    def new_data_dir(self, name: str) -> str:
+        """A fresh folder for rows that ``commit_dir`` will later publish."""
+        return f"{self._table_dir(name)}/data/{uuid.uuid4().hex}"
+
+    def commit_dir(self, name: str, data_dir: str, schema: T.StructType) -> None:
+        """Publish an unpartitioned folder written below ``new_data_dir`` as
+        the whole table.  Only the columns of ``schema`` are read back, so the
+        folder may carry extra columns, such as validation flags."""
+        prev = self.latest(name)
+        seq = (prev.seq + 1) if prev else 1
+        self._commit(name, Commit(seq, schema, None, [(None, data_dir)], prev.batches if prev else []))
+
     def _listed_partitions(self, data_dir: str) -> list[tuple[str | None, str]]:
         """Partition folders written below ``data_dir``, keyed by their value.
 
