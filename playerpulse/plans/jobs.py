@@ -8,6 +8,8 @@ stored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse.config import Q1_2026, Q4_2025
@@ -274,8 +276,12 @@ def dq_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     offenders = quality.source_check_offenders(t.payments, t.sessions, t.players, t.bonuses, t.campaigns)
     store = store_for(spark, "dq_summary")
-    for name, df in offenders.items():
-        store.write(f"dq_{name}", df)
+    # The six writes are independent Spark jobs; submitting them together lets
+    # the scheduler fill the cluster while the small ones finish.
+    with ThreadPoolExecutor(max_workers=len(offenders)) as pool:
+        done = [pool.submit(store.write, f"dq_{name}", df) for name, df in offenders.items()]
+        for f in done:
+            f.result()
     return quality.dq_summary({name: store.read(f"dq_{name}") for name in offenders})
 
 
