@@ -310,3 +310,40 @@ def kpi_consistency_checks_job(spark: SparkSession, folder: str) -> DataFrame:
     from playerpulse.plans.analysis import consistency_checks
 
     return consistency_checks(read_tables(spark, folder))
+
+
+# -- learned models ----------------------------------------------------------
+def _model_features(spark: SparkSession, folder: str, with_cash: bool = True):
+    from playerpulse.operators import models
+
+    t = read_tables(spark, folder)
+    if with_cash:
+        feats = models.pre_start_features(t.assignments, t.players, t.sessions, t.payments, t.bonuses)
+    else:
+        feats = models.pre_start_features(t.assignments, t.players, t.sessions)
+    return models, t, feats
+
+
+def deposit_conversion_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a deposit-conversion classifier on players outside the hold-out,
+    save it, and score the held-out players with the saved model."""
+    models, t, feats = _model_features(spark, folder)
+    return models.train_and_score_holdout(
+        feats, t.assignments, "deposit_converted", f"{run_dir(spark, 'deposit_conversion_model')}/model"
+    )
+
+
+def retention_14d_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``deposit_conversion_model_job`` for 14-day retention."""
+    models, t, feats = _model_features(spark, folder)
+    return models.train_and_score_holdout(
+        feats, t.assignments, "retained_14d", f"{run_dir(spark, 'retention_14d_model')}/model"
+    )
+
+
+def ab_uplift_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per assigned player, the estimated change in deposit-conversion
+    probability from the Variant treatment (two-model learner over profile
+    and pre-start play)."""
+    models, t, feats = _model_features(spark, folder, with_cash=False)
+    return models.uplift_scores(feats, t.assignments, run_dir(spark, "ab_uplift_model"))

@@ -66,7 +66,8 @@ def stream_player_kpis(
         facts = split_feeds(batch)
         upkeep.apply(key, facts["play_sessions"], facts["payment_txns"])
 
-    run_available(read_fact_feeds(spark, feeds, files_per_trigger).writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
+    stream = read_fact_feeds(spark, feeds, files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
     return upkeep.result()
 
 
@@ -87,7 +88,8 @@ def stream_monthly_kpis(
         facts = split_feeds(batch)
         upkeep.apply(key, facts["play_sessions"], facts["payment_txns"])
 
-    run_available(read_fact_feeds(spark, feeds, files_per_trigger).writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
+    stream = read_fact_feeds(spark, feeds, files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
     return upkeep.result()
 
 
@@ -148,8 +150,10 @@ def stream_abuse_alerts(
         before_rows.unpersist()
         touched.unpersist()
 
-    run_available(read_fact_feeds(spark, feeds, files_per_trigger).writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
-    return upkeep.result().where(F.col("bonus_abuse_flag") != F.lit("Normal")).select("player_id", "bonus_abuse_flag")
+    stream = read_fact_feeds(spark, feeds, files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
+    flagged = upkeep.result().where(F.col("bonus_abuse_flag") != F.lit("Normal"))
+    return flagged.select("player_id", "bonus_abuse_flag")
 
 
 # -- payments ----------------------------------------------------------------
