@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.config import Q1_2026, ReportWindow
 from playerpulse.functions.rules import money, month_of, outside_window, utc_midnight_micros
+from playerpulse.operators.kpis import PLAYER_KPIS_SQL
 from playerpulse.operators.payments import RECORD_COLUMNS
 from playerpulse.plans.incremental import MonthlyKpiUpkeep, PlayerKpiUpkeep, player_bucket
 from playerpulse.sources.store import TableStore
@@ -357,3 +358,9 @@ SELECT check_name, transaction_id, player_id, transaction_date, transaction_type
        notes, ingested_at
 FROM checked WHERE check_name IS NOT NULL
 """
+
+ABUSE_FLAGS_SQL = (
+    "SELECT player_id, bonus_abuse_flag FROM ("
+    + PLAYER_KPIS_SQL
+    + ") AS kpis WHERE bonus_abuse_flag <> 'Normal'"
+)
