@@ -26,17 +26,19 @@ def split_crowded(rows: DataFrame, heavy: DataFrame, member: str) -> DataFrame:
     """Deal the rows of crowded cells into pairs of blocks.
 
     Every two rows of a cell still meet in at least one part.  ``cell`` is
-    replaced by a key of the part, and ``block`` is the row's own block.
+    replaced by a key of the part, ``block`` is the row's own block, and
+    ``across`` tells parts of two different blocks, where only rows of different
+    blocks need be compared.
     """
     if heavy.isEmpty():
-        return rows.withColumn("block", F.lit(0)).withColumn("pair", F.lit(0))
+        return rows.withColumn("block", F.lit(0)).withColumn("across", F.lit(False))
     dealt = rows.join(heavy, "cell", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64(F.lit(7), F.col(member)), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pair = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
     return (
-        dealt.withColumn("pair", pair.cast("int"))
-        .withColumn("cell", F.when(F.col("blocks") > 1, F.xxhash64("cell", "pair")).otherwise(F.col("cell")))
+        dealt.withColumn("across", F.col("block") != F.col("other"))
+        .withColumn("cell", F.when(F.col("blocks") > 1, F.xxhash64("cell", pair)).otherwise(F.col("cell")))
         .drop("blocks", "other")
     )
 

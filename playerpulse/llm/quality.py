@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE = 8192
-LEVEL = 1
+LEVEL = 3
+FEATURES = 10
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,12 @@ def _compressors(good: bytes, bad: bytes) -> list[zstandard.ZstdCompressor]:
 
 
 def features(text: str | None, good: bytes, bad: bytes) -> list[float]:
-    """Inputs of the calibration, from the sizes of all pieces of the text."""
+    """Inputs of the calibration, from the sizes of all pieces of the text: the
+    size difference relative to the plain size, how far the text compresses by
+    itself, its length, and their products."""
     raw = (text or "").encode()
     if not raw:
-        return [1.0, 0.0, 0.0, 0.0, 0.0]
+        return [1.0] + [0.0] * (FEATURES - 1)
     sizes = np.zeros(3)
     for at in range(0, len(raw), PIECE):
         piece = raw[at : at + PIECE]
@@ -53,7 +56,9 @@ def features(text: str | None, good: bytes, bad: bytes) -> list[float]:
     plain, with_good, with_bad = sizes
     nearer_good = 10 * (with_bad - with_good) / plain
     density = plain / len(raw)
-    return [1.0, nearer_good, density, density**2, nearer_good * density]
+    length = np.log(len(raw)) / 5 - 1
+    own = [nearer_good, density, length]
+    return [1.0, *own, *(a * b for i, a in enumerate(own) for b in own[i:])]
 
 
 def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 50) -> np.ndarray:
@@ -71,30 +76,33 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 50) ->
     return weights
 
 
-def train(labelled: DataFrame, dictionary_bytes: int = 1 << 16, max_texts: int = 4000) -> QualityModel:
-    """Learn from ``labelled(text, label)``, label 1 being good text.
+def train(docs: DataFrame, labels: DataFrame, max_texts: int = 2000, sample_bytes: int = 1024, samples: int = 400) -> QualityModel:
+    """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, label)``, label 1
+    being good text.
 
-    At most ``max_texts`` texts of either label are used, picked by a hash of
-    the text.  Every second one gives an equal share of its label's dictionary
-    from its middle, the others calibrate.  Rows without text or label are
-    ignored; with one label missing every text gets a score of one half.
+    At most ``max_texts`` documents of either label are used, picked by a hash
+    of their id.  Of every second one, up to ``samples`` give a piece from their
+    middle to their label's dictionary; all others calibrate.  Labels other than
+    0 and 1 and empty texts are ignored; with one label missing every text gets
+    a score of one half.
     """
-    rows = labelled.select("text", F.col("label").cast("int").alias("label")).where("length(text) > 0 and label in (0, 1)")
-    picked: dict[int, list[str]] = {}
-    for label in (0, 1):
-        some = rows.where(F.col("label") == label).orderBy(F.xxhash64("text"), "text").limit(max_texts)
-        middle = F.when(F.length("text") > PIECE, F.expr(f"substring(text, cast(length(text) / 2 as int) - {PIECE // 2}, {PIECE})"))
-        picked[label] = [r[0] for r in some.select(F.coalesce(middle, "text")).collect()]
-    if not (picked[0] and picked[1]):
-        return QualityModel(b"", b"", (0.0,) * 5)
-    samples = []
+    labels = labels.select("doc_id", F.col("label").cast("int").alias("label"))
+    order = (F.xxhash64("doc_id"), "doc_id")
+    good, bad = (labels.where(F.col("label") == label).orderBy(*order).limit(max_texts) for label in (1, 0))
+    # Twice max_texts ids at most, so the texts need not be moved to find them.
+    picked = docs.select("doc_id", "text").where("length(text) > 0").join(F.broadcast(good.unionAll(bad)), "doc_id")
+    middle = F.expr(f"substring(text, greatest(1, cast(length(text) / 2 as int) - {PIECE // 2}), {PIECE})")
+    rows = sorted(picked.select(F.crc32(F.col("doc_id").cast("string")), "label", middle.alias("text")).collect())
+    texts = {label: [r["text"] for r in rows if r["label"] == label] for label in (1, 0)}
+    if not (texts[0] and texts[1]):
+        return QualityModel(b"", b"", (0.0,) * FEATURES)
+    words = []
     for label in (1, 0):
-        texts = [t.encode() for t in picked[label][::2]]
-        each = max(256, dictionary_bytes // len(texts))
-        samples.append(b"\n".join(t[:each] for t in texts)[:dictionary_bytes])
-    rest = [(t, label) for label in (0, 1) for t in picked[label][1::2] or picked[label]]
-    x = np.array([features(t, *samples) for t, _ in rest])
-    return QualityModel(*samples, tuple(_fit(x, np.array([label for _, label in rest]))))
+        middles = [t.encode() for t in texts[label][::2][:samples]]
+        words.append(b"\n".join(t[max(0, len(t) - sample_bytes) // 2 :][:sample_bytes] for t in middles))
+    rest = [(t, label) for label in (0, 1) for t in texts[label][1::2] or texts[label]]
+    x = np.array([features(t, *words) for t, _ in rest])
+    return QualityModel(*words, tuple(_fit(x, np.array([label for _, label in rest])).tolist()))
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:

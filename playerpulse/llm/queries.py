@@ -5,12 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm import chunk_recipes, packing, quality, repeated_lines, simhash
+from playerpulse.llm import (
+    chunk_recipes,
+    main_text,
+    packing,
+    pieces,
+    quality,
+    repeated_lines,
+    shuffling,
+    simhash,
+    token_shards,
+    vector_links,
+)
 from playerpulse.llm.encoding import tokenizer_json
+from playerpulse.session import run_dir
 from playerpulse.sources.tables import table_path
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -24,7 +37,7 @@ def _held_out(doc_id: str = "doc_id"):
 def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
     """Learned from the labels of two thirds of the documents."""
     labels = read(spark, folder, "labels").where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
-    return quality.train(read(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return quality.train(read(spark, folder, "documents"), labels)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +66,46 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in training sequences of 2048 tokens."""
     return packing.pack(read(spark, folder, "documents"), tokenizer_json(WORD_BPE), capacity=2048)
+
+
+def documents_as_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of all documents, written as grammar-compressed files and read back."""
+    path = run_dir(spark, "token-shards")
+    token_shards.write_token_shards(read(spark, folder, "documents"), tokenizer_json(BYTE_BPE), path)
+    return token_shards.read_token_shards(spark, path)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read(spark, folder, "pages").select("page_id", "url", "html")
+    text = main_text.main_text_column("html", main_text.learn_weights(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_as_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of every document's piece ids, and the checksum of the
+    text they decode to."""
+    model = pieces.piece_model(PIECES)
+    decoded = pieces.decode_pieces(pieces.encode_pieces(read(spark, folder, "documents"), model), model)
+    return decoded.select("doc_id", "n_pieces", "ids_crc32", F.crc32("text").alias("text_crc32"))
+
+
+def shuffled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and place of every document after a global shuffle, from its files."""
+    path = run_dir(spark, "shuffled")
+    shuffling.write_shuffled(read(spark, folder, "documents"), path, shards=16)
+    text = F.coalesce("text", F.lit(""))
+    return spark.read.parquet(path).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        F.col("shard").cast("int").alias("shard"),
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every vector at a cosine of 0.95 or more."""
+    return vector_links.near_duplicate_vectors(read(spark, folder, "embeddings"), similarity=0.95)
