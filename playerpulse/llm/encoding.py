@@ -29,7 +29,7 @@ class WordEncoder(dict):
     four for each id, lowest first.
     """
 
-    def __init__(self, definition: str, most_words: int = 1_000_000, longest_word: int = 64):
+    def __init__(self, definition: str, most_words: int = 1_500_000, longest_word: int = 64):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from playerpulse.llm.encoding import END, END_ID, word_encoder
 
 BLOCK_IDS = 1 << 19
-ROUNDS = 8
+ROUNDS = 4
 LEAST = 16
-_SLOTS = 1 << 18
+SLOT_BITS = 17
 
 SCHEMA = "part int, block int, n_ids long, doc_ids binary, ends binary, first_rule long, left binary, right binary, lengths binary, symbols binary"
 
@@ -45,49 +45,70 @@ def build_grammar(ids: np.ndarray, rounds: int = ROUNDS, least: int = LEAST) ->
     """Replace pairs that occur ``least`` times or more.
 
     Each round replaces every place whose pair is more frequent than the pairs
-    that overlap it.  The end id stays a symbol of its own, so that documents
-    begin at a symbol.
+    that overlap it.  Pairs are counted and named in a hash table; of pairs that
+    share a slot one is named and the others wait for the next round.  The end
+    id stays a symbol of its own, so that documents begin at a symbol.
     """
-    symbols = ids.astype(np.int64)
+    symbols = ids.astype(np.uint32)
     first = int(symbols.max(initial=0)) + 1
-    left, right, lengths = [], [], np.ones(0, np.int64)
+    left, right, lengths = [], [], np.ones(first, np.int64)
     for _ in range(rounds):
         if len(symbols) < 2:
             break
-        slot = (symbols[:-1] * 40503 + symbols[1:]) % _SLOTS
-        count = np.bincount(slot, minlength=_SLOTS)[slot]
-        count[(symbols[:-1] == END_ID) | (symbols[1:] == END_ID)] = 0
-        # Neighbouring places never tie, as odd places come first.
-        rank = np.r_[0, 2 * count + np.arange(len(count)) % 2, 0]
-        at = np.flatnonzero((count >= least) & (rank[1:-1] > rank[:-2]) & (rank[1:-1] > rank[2:]))
-        pairs, which, times = np.unique((symbols[at] << 32) | symbols[at + 1], return_inverse=True, return_counts=True)
-        frequent = times >= least
+        slot = ((symbols[:-1] * np.uint32(2654435769) ^ symbols[1:] * np.uint32(2246822519)) >> np.uint32(32 - SLOT_BITS)).astype(np.intp)
+        rank = np.bincount(slot, minlength=1 << SLOT_BITS).astype(np.int32)[slot]
+        ends = np.flatnonzero(symbols == END_ID)
+        rank[ends[ends < len(rank)]] = 0
+        rank[ends[ends > 0] - 1] = 0
+        rank *= 2
+        rank[1::2] += 1  # Neighbouring places never tie.
+        best = rank >= 2 * least
+        best[1:] &= rank[1:] > rank[:-1]
+        best[:-1] &= rank[:-1] > rank[1:]
+        at = np.flatnonzero(best)
+        slot, pair = slot[at], (symbols[at].astype(np.int64) << 32) | symbols[at + 1]
+        named = np.zeros(1 << SLOT_BITS, np.int64)
+        named[slot] = pair
+        same = named[slot] == pair
+        at, slot = at[same], slot[same]
+        frequent = np.bincount(slot, minlength=1 << SLOT_BITS) >= least
         if not frequent.any():
             break
-        named = np.cumsum(frequent) - 1 + first + len(lengths)
-        at, which = at[frequent[which]], which[frequent[which]]
-        pairs = pairs[frequent]
-        left.append(pairs >> 32)
-        right.append(pairs & 0xFFFFFFFF)
-        known = np.concatenate([np.ones(first, np.int64), lengths])
-        lengths = np.concatenate([lengths, known[left[-1]] + known[right[-1]]])
-        symbols[at] = named[which]
-        symbols = np.delete(symbols, at + 1)
+        at, slot = at[frequent[slot]], slot[frequent[slot]]
+        number = (np.cumsum(frequent) - 1 + len(lengths)).astype(np.uint32)
+        left.append(named[frequent] >> 32)
+        right.append(named[frequent] & 0xFFFFFFFF)
+        lengths = np.concatenate([lengths, lengths[left[-1]] + lengths[right[-1]]])
+        symbols[at] = number[slot]
+        stays = np.ones(len(symbols), bool)
+        stays[at + 1] = False
+        symbols = symbols[stays]
     join = lambda parts: np.concatenate([np.empty(0, np.int64), *parts])
-    return Grammar(first, join(left), join(right), lengths, symbols)
+    return Grammar(first, join(left), join(right), lengths[first:], symbols)
+
+
+def _spelled_out(grammar: Grammar) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all symbols one after the other, and where each begins."""
+    rules = grammar.first_rule + np.arange(len(grammar.left))
+    while (open_ := rules >= grammar.first_rule).any():
+        to = np.arange(len(rules)) + np.cumsum(open_) - open_
+        longer = np.empty(len(rules) + int(open_.sum()), np.int64)
+        named = rules[open_] - grammar.first_rule
+        longer[to] = rules
+        longer[to[open_]] = grammar.left[named]
+        longer[to[open_] + 1] = grammar.right[named]
+        rules = longer
+    begins = np.arange(grammar.first_rule + len(grammar.left))
+    begins[grammar.first_rule :] = grammar.first_rule + np.cumsum(grammar.lengths) - grammar.lengths
+    return np.concatenate([np.arange(grammar.first_rule), rules]).astype(np.uint32), begins
 
 
 def expand(grammar: Grammar, symbols: np.ndarray) -> np.ndarray:
     """The ids that ``symbols`` stand for."""
-    while (rules := symbols >= grammar.first_rule).any():
-        to = np.arange(len(symbols)) + np.cumsum(rules) - rules
-        longer = np.empty(len(symbols) + int(rules.sum()), np.int64)
-        named = symbols[rules] - grammar.first_rule
-        longer[to] = symbols
-        longer[to[rules]] = grammar.left[named]
-        longer[to[rules] + 1] = grammar.right[named]
-        symbols = longer
-    return symbols
+    spelled, begins = _spelled_out(grammar)
+    lengths = np.concatenate([np.ones(grammar.first_rule, np.int64), grammar.lengths])[symbols]
+    ends = np.cumsum(lengths)
+    return spelled[np.repeat(begins[symbols] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def ids_between(grammar: Grammar, start: int, end: int) -> np.ndarray:
@@ -159,7 +180,7 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 rules = [_unpack(row[c]) for c in ("left", "right", "lengths", "symbols")]
-                ids = expand(Grammar(row["first_rule"], *rules[:3], rules[3]), rules[3]).astype("<u4")
+                ids = expand(Grammar(row["first_rule"], *rules[:3], rules[3]), rules[3]).astype("<u4", copy=False)
                 numbers, ends = _unpack(row["doc_ids"], "<i8"), _unpack(row["ends"], "<i8")
                 starts = np.r_[0, ends[:-1]]
                 sums = [crc32(ids[a:b].data) for a, b in zip(starts, ends)]
