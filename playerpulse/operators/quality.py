@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from playerpulse import config as C
 from playerpulse.config import Q1_2026, ReportWindow
 from playerpulse.functions.rules import outside_window
-from playerpulse.operators.joins import bounded_broadcast
 from playerpulse.schemas import PRIMARY_KEYS, TEXT_LIMITS
 
 
@@ -45,13 +44,10 @@ def out_of_window(df: DataFrame, w: ReportWindow = Q1_2026, col: str = "transact
     return df.where(outside_window(col, w))
 
 
-def orphans(child: DataFrame, parent: DataFrame, key: str, small_parent: bool = False) -> DataFrame:
+def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Rows of ``child`` whose ``key`` is null or matches no ``parent`` row,
     with the child's columns in their stored order."""
-    keys = parent.select(key)
-    if small_parent:
-        keys = bounded_broadcast(keys)
-    return child.join(keys, key, "left_anti").select(*child.columns)
+    return child.join(parent.select(key), key, "left_anti").select(*child.columns)
 
 
 def dq_orphan_sessions(sessions: DataFrame, players: DataFrame) -> DataFrame:
@@ -61,7 +57,7 @@ def dq_orphan_sessions(sessions: DataFrame, players: DataFrame) -> DataFrame:
 
 def dq_orphan_bonuses(bonuses: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Bonuses whose campaign is null or unknown."""
-    return orphans(bonuses, campaigns, "campaign_id", small_parent=True)
+    return orphans(bonuses, campaigns, "campaign_id")
 
 
 def dq_orphan_transactions(payments: DataFrame, players: DataFrame) -> DataFrame:
@@ -72,10 +68,8 @@ def dq_orphan_transactions(payments: DataFrame, players: DataFrame) -> DataFrame
 def dq_bonus_outside_campaign_dates(bonuses: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Bonuses of a known campaign issued before it started or after it ended.
     A null end means open-ended and a null start has no lower bound."""
-    dim = bounded_broadcast(
-        campaigns.select(
-            "campaign_id", F.col("start_date").alias("campaign_start"), F.col("end_date").alias("campaign_end")
-        )
+    dim = campaigns.select(
+        "campaign_id", F.col("start_date").alias("campaign_start"), F.col("end_date").alias("campaign_end")
     )
     d = F.col("bonus_date")
     early = F.col("campaign_start").isNotNull() & (d < F.col("campaign_start"))

@@ -182,10 +182,3 @@ def consistency_checks(t: Tables, w: ReportWindow = Q1_2026) -> DataFrame:
             _holds(ggr_ok, "monthly_ggr_reconciles"),
         ],
     )
-
-
-KPI_CONSISTENCY_CHECKS_SQL = """
-SELECT * FROM (VALUES ('status_counts_sum', true), ('segments_match_kpis', true),
-                      ('cohorts_cover_players', true), ('corrected_top_matches_kpis', true),
-                      ('lift_matches_summary', true), ('monthly_ggr_reconciles', true)) AS t(invariant, passed)
-"""

@@ -224,9 +224,15 @@ def apply_arrivals(spark: SparkSession, landing: dict[str, str], upkeep, max_bat
     pending = sorted((present["play_sessions"] | present["payment_txns"]) - done)[:max_batches]
     if not pending:
         return 0
-    frames = []
-    for t in tables:
-        ids = [b for b in pending if b in present[t]]
-        frames.append(read_batches(spark, landing[t], t, ids) if ids else spark.createDataFrame([], SCHEMAS[t]))
-    upkeep.apply(pending, *frames)
+    # Batches that an interrupted run landed but did not finish are applied on
+    # their own first: they were landed as one group and must stay one, or the
+    # facts landed with them would be landed again.
+    landed = set().union(*(upkeep.store.batches(f"landed_{t}") for t in tables))
+    for group in ([b for b in pending if b in landed], [b for b in pending if b not in landed]):
+        if group:
+            frames = []
+            for t in tables:
+                ids = [b for b in group if b in present[t]]
+                frames.append(read_batches(spark, landing[t], t, ids) if ids else spark.createDataFrame([], SCHEMAS[t]))
+            upkeep.apply(group, *frames)
     return len(pending)

@@ -26,6 +26,7 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 CSV_OPTIONS = {
     "header": "true",
+    "enforceSchema": "false",  # a header in another order fails the load
     "multiLine": "true",
     "quote": '"',
     "escape": '"',

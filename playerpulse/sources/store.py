@@ -55,8 +55,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         # Latest commit per table as written or read by this process.  One
-        # process writes a table at a time; a concurrent writer would fail on
-        # the commit folder it shares with this one.
+        # process writes a table at a time.
         self._latest: dict[str, Commit] = {}
 
     # -- commits -----------------------------------------------------------
@@ -99,9 +98,9 @@ class TableStore:
             [(_NULL_KEY if k is None else k, p) for k, p in c.parts],
             c.batches,
         )
-        # A commit folder is written once; a second writer of the same
-        # sequence number fails instead of overwriting.
-        path = f"{self._table_dir(name)}/_commits/{c.seq:012d}"
+        # Each attempt has a folder of its own, so that one left half made by a
+        # stop is passed over by readers and does not block later writes.
+        path = f"{self._table_dir(name)}/_commits/{c.seq:012d}-{uuid.uuid4().hex}"
         self.spark.createDataFrame([row], _COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(path)
         self._latest[name] = c
 

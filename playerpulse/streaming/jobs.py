@@ -17,9 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.config import Q1_2026, ReportWindow
+from playerpulse.config import NORMAL, Q1_2026, ReportWindow
 from playerpulse.functions.rules import money, month_of, outside_window, utc_midnight_micros
-from playerpulse.operators.kpis import PLAYER_KPIS_SQL
 from playerpulse.operators.payments import RECORD_COLUMNS
 from playerpulse.plans.incremental import MonthlyKpiUpkeep, PlayerKpiUpkeep, player_bucket
 from playerpulse.sources.store import TableStore
@@ -94,6 +93,12 @@ def stream_monthly_kpis(
     return upkeep.result()
 
 
+def batch_players(facts: dict[str, DataFrame]) -> DataFrame:
+    """Ids of the players that sessions or payments of a batch name."""
+    named = facts["play_sessions"].select("player_id").unionByName(facts["payment_txns"].select("player_id"))
+    return named.where(F.col("player_id").isNotNull()).distinct()
+
+
 def stream_abuse_alerts(
     spark: SparkSession,
     feeds: dict[str, str],
@@ -106,54 +111,41 @@ def stream_abuse_alerts(
 ) -> DataFrame:
     """Track bonus-abuse flags as data arrives.
 
-    The player KPI table is kept current as in ``stream_player_kpis``; every
-    micro-batch also appends to ``abuse_flag_changes`` one record per touched
-    player whose flag changed (previous flag, new flag, batch).  Returns the
-    players whose current flag is not normal.
+    The player KPI table is kept current as in ``stream_player_kpis``.  The log
+    ``abuse_flag_changes`` starts with the flags that bonuses alone give, and
+    every micro-batch appends one record per player whose flag is no longer the
+    one logged last.  A batch repeated after a stop finds in the log what it had
+    logged, so no change is lost or doubled.  Returns the players whose current
+    flag is not normal.
     """
     upkeep = PlayerKpiUpkeep(spark, store, players, bonuses, w)
-    table = PlayerKpiUpkeep.TABLE
-
-    def flags(touched: DataFrame, buckets: list[str]) -> DataFrame:
-        return (
-            store.read(table, keys=buckets)
-            .join(touched, "player_id", "left_semi")
-            .groupBy("player_id")
-            .agg(F.max("bonus_abuse_flag").alias("flag"))
-        )
+    table, log = PlayerKpiUpkeep.TABLE, "abuse_flag_changes"
+    if not store.exists(log):
+        first = store.read(table).where(F.col("bonus_abuse_flag") != NORMAL)
+        first = first.select("player_id", "bonus_abuse_flag", F.lit(NORMAL).alias("previous_flag"), F.lit("initial").alias("batch"))
+        store.write(log, first.distinct(), batch_id="initial")
 
     def apply(batch: DataFrame, key: str) -> None:
-        if key in store.batches(table):
-            return
         facts = split_feeds(batch)
-        touched = (
-            facts["play_sessions"]
-            .select("player_id")
-            .unionByName(facts["payment_txns"].select("player_id"))
-            .where(F.col("player_id").isNotNull())
-            .distinct()
-            .withColumn("_b", player_bucket(upkeep.buckets))
-            .persist()
-        )
-        buckets = [str(r["_b"]) for r in touched.select("_b").distinct().collect()]
-        touched = touched.drop("_b")
-        before = flags(touched, buckets).withColumnRenamed("flag", "previous_flag")
-        before_rows = before.persist()
-        before_rows.count()
         upkeep.apply(key, facts["play_sessions"], facts["payment_txns"])
-        after = flags(touched, buckets).withColumnRenamed("flag", "bonus_abuse_flag")
+        if key in store.batches(log):
+            return
+        touched = batch_players(facts).withColumn("_b", player_bucket(upkeep.buckets)).persist()
+        buckets = [str(r["_b"]) for r in touched.select("_b").distinct().collect()]
+        logged = store.read(log).groupBy("player_id").agg(F.max_by("bonus_abuse_flag", "batch").alias("previous_flag"))
+        now = store.read(table, keys=buckets).join(touched, "player_id", "left_semi").select("player_id", "bonus_abuse_flag").distinct()
+        previous = F.coalesce("previous_flag", F.lit(NORMAL))
         changes = (
-            after.join(before_rows, "player_id", "left")
-            .where(~F.col("previous_flag").eqNullSafe(F.col("bonus_abuse_flag")))
-            .withColumn("batch", F.lit(key))
+            now.join(logged, "player_id", "left")
+            .where(previous != F.col("bonus_abuse_flag"))
+            .select("player_id", "bonus_abuse_flag", previous.alias("previous_flag"), F.lit(key).alias("batch"))
         )
-        store.write("abuse_flag_changes", changes, mode="append", batch_id=key)
-        before_rows.unpersist()
+        store.write(log, changes, mode="append", batch_id=key)
         touched.unpersist()
 
     stream = read_fact_feeds(spark, feeds, files_per_trigger)
     run_available(stream.writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
-    flagged = upkeep.result().where(F.col("bonus_abuse_flag") != F.lit("Normal"))
+    flagged = upkeep.result().where(F.col("bonus_abuse_flag") != NORMAL)
     return flagged.select("player_id", "bonus_abuse_flag")
 
 
@@ -291,30 +283,25 @@ def stream_feed_monitor(
     store: TableStore,
     checkpoint: str,
     w: ReportWindow = Q1_2026,
-    arrival_slack: str = "2 hours",
     files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Rows received, late rows and out-of-window rows per feed and arrival
     hour, upserted into ``feed_monitor`` as the feeds arrive.
 
-    The arrival hour is the event time: with a watermark of
-    ``arrival_slack`` behind the newest arrival, the state of hours that can
-    no longer change is dropped, so state stays a few rows per feed.
+    Every row received counts, in whatever order its file comes, so no hour is
+    ever closed.  The state is one row per feed and hour.
     """
     flags = [
         feed_health(read_feed(spark, feeds["play_sessions"], "play_sessions", files_per_trigger), "play_sessions", "activity_date", w),
         feed_health(read_feed(spark, feeds["payment_txns"], "payment_txns", files_per_trigger), "payment_txns", "transaction_date", w),
     ]
-    both = flags[0].withWatermark("arrival_hour", arrival_slack).unionByName(
-        flags[1].withWatermark("arrival_hour", arrival_slack)
-    )
+    both = flags[0].unionByName(flags[1])
     table = LatestByKey(store, "feed_monitor", ["table_name", "arrival_hour"])
     writer = feed_monitor_counts(both).writeStream.outputMode("update").foreachBatch(for_each_batch(table.upsert))
     run_available(writer, checkpoint)
     return table.current().select("table_name", "arrival_hour", "rows", "late_rows", "out_of_window_rows")
 
 
-
 # -- what the streams hold once every row has arrived, as DuckDB SQL ----------
 DAILY_GGR_ON_TIME_SQL = """
 SELECT activity_date,
@@ -358,9 +345,3 @@ SELECT check_name, transaction_id, player_id, transaction_date, transaction_type
        notes, ingested_at
 FROM checked WHERE check_name IS NOT NULL
 """
-
-ABUSE_FLAGS_SQL = (
-    "SELECT player_id, bonus_abuse_flag FROM ("
-    + PLAYER_KPIS_SQL
-    + ") AS kpis WHERE bonus_abuse_flag <> 'Normal'"
-)
