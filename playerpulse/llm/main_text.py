@@ -122,7 +122,10 @@ def learn_weights(pages: DataFrame, html_col: str = "html", max_pages: int = 500
     """
     labelled = pages.select(F.col(html_col).alias("html")).where(F.col("html").contains("<article") & (F.length("html") <= max_chars))
     inside, outside = Counter(), Counter()
-    for row in labelled.orderBy(F.xxhash64("html")).limit(max_pages).collect():
+    # Hashes are sorted first, so that no task sends more pages than are used.
+    hashes = labelled.select(F.xxhash64("html").alias("hash")).orderBy("hash").limit(max_pages)
+    last = hashes.agg(F.max("hash")).first()[0]
+    for row in labelled.where(F.xxhash64("html") <= F.lit(last)).dropDuplicates(["html"]).limit(max_pages).collect():
         for name in re.findall(r"</?([a-z][^\s/>]*)", re.sub(r"(?s)<article.*?(?:</article>|\Z)", "", row[0])):
             outside[name] += 1
         for name, _, within in page_tokens(row[0]):

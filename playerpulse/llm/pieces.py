@@ -39,7 +39,7 @@ class PieceCodec(dict):
     Characters without a piece become their bytes.
     """
 
-    def __init__(self, model: bytes, most_words: int = 1_000_000, longest_word: int = 64):
+    def __init__(self, model: bytes, most_words: int = 700_000, longest_word: int = 64):
         super().__init__()
         vocabulary = SentencePieceProcessor(model_proto=model)
         self.pieces = [vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())]
