@@ -37,7 +37,7 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 DEFAULT_WEIGHTS = {"": 1.0}
-DEFAULT_TAG = -0.5
+DEFAULT_TAG = -0.1
 LEAST_PENALTY = -0.05
 
 
