@@ -61,18 +61,26 @@ def features(text: str | None, good: bytes, bad: bytes) -> list[float]:
     return [1.0, *own, *(a * b for i, a in enumerate(own) for b in own[i:])]
 
 
-def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 50) -> np.ndarray:
-    """Logistic regression by Newton's method, both labels weighing the same."""
-    weights = np.zeros(x.shape[1])
+def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 100) -> np.ndarray:
+    """Logistic regression by Newton's method, both labels weighing the same.
+    Steps that would not lower the loss are halved, so it always settles."""
     share = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum())) * len(y)
+    sign = np.where(y == 1, 1.0, -1.0)
+
+    def loss(w: np.ndarray) -> float:
+        return float((share * np.logaddexp(0, -sign * (x @ w))).sum() + ridge * (w @ w) / 2)
+
+    weights = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         gradient = x.T @ (share * (y - p)) - ridge * weights
         curve = (x * (share * p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1])
         step = np.linalg.solve(curve, gradient)
-        weights += step
+        while loss(weights + step) > loss(weights) and np.abs(step).max() > 1e-8:
+            step /= 2
         if np.abs(step).max() < 1e-8:
             break
+        weights += step
     return weights
 
 

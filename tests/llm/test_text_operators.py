@@ -251,3 +251,13 @@ def test_quality_on_held_out_texts(spark):
     assert np.mean([(scores[i] >= 0.5) == (i < 150) for i in held_out]) > 0.95
     one_sided = quality.train(texts, labels.where("label = 1"))
     assert {r["score"] for r in quality.score_documents(texts, one_sided).collect()} == {0.5}
+
+
+def test_fit_settles_on_separable_columns():
+    """Large, dependent columns that one step of Newton's method overshoots on."""
+    rng = np.random.default_rng(4)
+    y = np.r_[np.zeros(900), np.ones(100)]
+    x = np.c_[np.ones(1000), y * 3 + rng.standard_normal(1000) / 2, rng.standard_normal((1000, 2))]
+    x = np.c_[x, x[:, 1:] ** 2, x[:, 1:] ** 3]
+    weights = quality._fit(x, y)
+    assert np.abs(weights).max() < 1e3 and np.mean((x @ weights > 0) == y) > 0.97
