@@ -1,6 +1,6 @@
-"""Learned models over experiment assignments.
+"""Learned models over experiment assignments, and a churn forecast.
 
-Features describe a player as they were when their experiment started: the
+For experiments, features describe a player as they were when their experiment started: the
 player's profile, their arm, and their sessions, payments and bonuses dated
 before the assignment's start date.  Nothing dated on or after the start, and
 no other outcome column, reaches a model.
@@ -13,14 +13,17 @@ regression), trained and applied on the executors.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+import datetime as dt
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse import config as C
+from playerpulse.config import Q1_2026, ReportWindow
 
 PROFILE_COLUMNS = ["country", "acquisition_channel", "initial_segment", "age_band", "account_status"]
 NUMERIC_FEATURES = [
@@ -210,9 +213,10 @@ def labelled(features: DataFrame, assignments: DataFrame, label: str) -> DataFra
     return features.join(labels, same[0] & same[1] & same[2]).select(features["*"], labels["label"])
 
 
-def classifier(numeric: list[str] = NUMERIC_FEATURES, reg: float = 0.01) -> Pipeline:
+def classifier(numeric: list[str] = NUMERIC_FEATURES, learner: Estimator | None = None) -> Pipeline:
     """Profile categories one-hot encoded (unseen values get their own slot),
-    numeric features standardised, then a regularised logistic regression."""
+    numeric features standardised, then ``learner``, by default a regularised
+    logistic regression."""
     idx = [f"{c}_idx" for c in PROFILE_COLUMNS]
     vec = [f"{c}_vec" for c in PROFILE_COLUMNS]
     return Pipeline(
@@ -222,7 +226,7 @@ def classifier(numeric: list[str] = NUMERIC_FEATURES, reg: float = 0.01) -> Pipe
             VectorAssembler(inputCols=numeric, outputCol="numeric"),
             StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=True, withStd=True),
             VectorAssembler(inputCols=["numeric_scaled", *vec], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100),
+            learner or LogisticRegression(regParam=0.01, maxIter=100),
         ]
     )
 
@@ -233,13 +237,20 @@ def positive_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("score", vector_to_array("probability")[1])
 
 
-def train_and_score_holdout(features: DataFrame, assignments: DataFrame, label: str, model_path: str) -> DataFrame:
-    """Fit on players outside the hold-out, save the fitted pipeline to
-    ``model_path``, load it back and score every held-out player with a
-    label: one row per player (the mean score over their assignments)."""
-    rows = labelled(features, assignments, label)
-    classifier().fit(rows.where(~holdout())).write().overwrite().save(model_path)
-    model = PipelineModel.load(model_path)
+def written_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored at ``path`` and read back, so that fitting and scoring,
+    which read it many times, do not compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def train_and_score_holdout(features: DataFrame, assignments: DataFrame, label: str, root: str) -> DataFrame:
+    """Fit on players outside the hold-out, save the fitted pipeline below
+    ``root``, load it back and score every held-out player with a label: one
+    row per player (the mean score over their assignments)."""
+    rows = written_once(labelled(features, assignments, label), f"{root}/rows")
+    classifier().fit(rows.where(~holdout())).save(f"{root}/model")
+    model = PipelineModel.load(f"{root}/model")
     return (
         positive_probability(model, rows.where(holdout()))
         .groupBy("player_id")
@@ -247,27 +258,147 @@ def train_and_score_holdout(features: DataFrame, assignments: DataFrame, label:
     )
 
 
-def uplift_scores(features: DataFrame, assignments: DataFrame, model_root: str, label: str = "deposit_converted"):
+def uplift_scores(features: DataFrame, assignments: DataFrame, root: str, label: str = "deposit_converted") -> DataFrame:
     """Two-model uplift: one conversion model per arm, each saved below
-    ``model_root``; a player's uplift is the Variant model's probability
-    minus the Control model's, both computed on the player's own features
-    with the arm indicator left out.  One row per assigned player."""
+    ``root``; a player's uplift is the Variant model's probability minus the
+    Control model's, both computed on the player's own features with the arm
+    indicator left out.
+
+    The models learn from players outside the hold-out only.  One row per
+    assigned player; ``held_out`` tells those whose uplift can be compared with
+    what they did.
+    """
     numeric = [c for c in NUMERIC_FEATURES if c != "is_variant"]
-    rows = labelled(features, assignments, label)
-    probs = {}
+    features = written_once(features, f"{root}/features")
+    rows = written_once(labelled(features, assignments, label).where(~holdout()), f"{root}/rows")
+    scored = features
     for arm in (C.CONTROL, C.VARIANT):
-        path = f"{model_root}/{arm.lower()}"
-        classifier(numeric).fit(rows.where(F.col("test_group") == F.lit(arm))).write().overwrite().save(path)
-        probs[arm] = positive_probability(PipelineModel.load(path), features).select(
-            "player_id", "test_start_date", "test_group", F.col("score").alias(arm)
+        path = f"{root}/{arm.lower()}"
+        classifier(numeric, LogisticRegression(regParam=0.1, maxIter=100)).fit(rows.where(F.col("test_group") == arm)).save(path)
+        scored = positive_probability(PipelineModel.load(path), scored).select(
+            *features.columns, *[c for c in (C.CONTROL,) if c in scored.columns], F.col("score").alias(arm)
         )
-    keys = ["player_id", "test_start_date", "test_group"]
-    c, v = probs[C.CONTROL], probs[C.VARIANT].withColumnsRenamed({k: f"_{k}" for k in keys})
-    same = [c[k].eqNullSafe(v[f"_{k}"]) for k in keys]
-    both = c.join(v, same[0] & same[1] & same[2])
-    return both.groupBy("player_id").agg(
+    return scored.groupBy("player_id").agg(
         F.max("test_group").alias("test_group"),
         F.avg(C.CONTROL).alias("p_convert_control"),
         F.avg(C.VARIANT).alias("p_convert_variant"),
         F.avg(F.col(C.VARIANT) - F.col(C.CONTROL)).alias("uplift"),
+        F.first(holdout()).alias("held_out"),
+    )
+
+
+FORECAST_FEATURES = [
+    "days_since_last_session",
+    "active_days_7",
+    "active_days_14",
+    "active_days_30",
+    "active_days",
+    "sessions",
+    "log_stakes",
+    "log_winnings",
+    "deposits",
+    "log_deposit_volume",
+    "redeemed_bonuses",
+    "tenure_days",
+]
+
+
+def activity_snapshots(
+    players: DataFrame, sessions: DataFrame, payments: DataFrame, bonuses: DataFrame, days: list[dt.date], back: int, ahead: int
+) -> DataFrame:
+    """Players as they were at the start of each of ``days``: one row per day
+    and player with a session in the ``back`` days before it.
+
+    Features come from these ``back`` days.  ``label`` is 1 if no session
+    followed within ``ahead`` days, so it is known only where the facts reach
+    that far.  Facts are summed by player and day before they meet the days.
+    """
+    played = F.col("activity_date").alias("date")
+    facts = {
+        "sessions": sessions.select("player_id", played, "stake_amount", "win_amount"),
+        "deposits": payments.where((F.col("transaction_type") == C.DEPOSIT) & (F.col("amount") >= 0)).select(
+            "player_id", F.col("transaction_date").alias("date"), F.col("amount").alias("deposit")
+        ),
+        "bonuses": bonuses.where(F.col("bonus_status") == C.REDEEMED).select("player_id", F.col("bonus_date").alias("date")),
+    }
+    rows = None
+    for kind, df in facts.items():
+        df = df.withColumn("kind", F.lit(kind))
+        rows = df if rows is None else rows.unionByName(df, allowMissingColumns=True)
+
+    def of(kind: str) -> Column:
+        return F.count(F.when(F.col("kind") == kind, 1))
+
+    daily = (
+        rows.where(F.col("player_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("player_id", "date")
+        .agg(
+            *[of(kind).alias(kind) for kind in facts],
+            *[F.sum(c).alias(c) for c in ("stake_amount", "win_amount", "deposit")],
+        )
     )
+    gap = F.datediff("day", "date")
+    known = daily.withColumn("day", F.explode(F.array(*[F.lit(d) for d in days]))).withColumn("gap", gap)
+    past, active = F.col("gap").between(1, back), F.col("sessions") > 0
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(F.when(past, F.col(c))).cast("double"), F.lit(0.0))
+
+    def active_days(within: int) -> Column:
+        return F.count(F.when(active & F.col("gap").between(1, within), 1)).cast("double")
+
+    snapshots = (
+        known.where(F.col("gap").between(1 - ahead, back))
+        .groupBy("player_id", "day")
+        .agg(
+            F.min(F.when(past & active, F.col("gap"))).cast("double").alias("days_since_last_session"),
+            *[active_days(n).alias(f"active_days_{n}") for n in (7, 14, 30)],
+            active_days(back).alias("active_days"),
+            total("sessions").alias("sessions"),
+            F.log1p(total("stake_amount")).alias("log_stakes"),
+            F.log1p(total("win_amount")).alias("log_winnings"),
+            total("deposits").alias("deposits"),
+            F.log1p(total("deposit")).alias("log_deposit_volume"),
+            total("bonuses").alias("redeemed_bonuses"),
+            (F.count(F.when(active & (F.col("gap") <= 0), 1)) == 0).cast("double").alias("label"),
+        )
+        .where(F.col("days_since_last_session").isNotNull())
+    )
+    profile = players.select("player_id", "registration_date", *[F.coalesce(c, F.lit("unknown")).alias(c) for c in PROFILE_COLUMNS])
+    tenure = F.greatest(F.datediff("day", "registration_date"), F.lit(0)).cast("double")
+    return snapshots.join(profile, "player_id").withColumn("tenure_days", F.coalesce(tenure, F.lit(0.0))).drop("registration_date")
+
+
+def churn_risk_forecast(
+    players: DataFrame,
+    sessions: DataFrame,
+    payments: DataFrame,
+    bonuses: DataFrame,
+    root: str,
+    w: ReportWindow = Q1_2026,
+    periods: int = 3,
+) -> DataFrame:
+    """How likely each player active this quarter is to be at churn risk at the
+    reference date, forecast ``churn_days`` - 1 days before it.
+
+    The model learns from ``periods`` earlier days, each followed by as many
+    known days as are forecast.  Nothing dated on or after the day of the
+    forecast is read.  Where the past has no player of either kind, all scores
+    are one half.
+    """
+    ahead = w.churn_days - 1
+    today = w.as_of - dt.timedelta(days=ahead)
+    back = (today - w.start).days
+    days = [today - dt.timedelta(days=ahead * n) for n in range(periods + 1)]
+
+    def past(df: DataFrame, date: str) -> DataFrame:
+        return df.where((F.col(date) >= F.lit(days[-1] - dt.timedelta(days=back))) & (F.col(date) < F.lit(today)))
+
+    facts = past(sessions, "activity_date"), past(payments, "transaction_date"), past(bonuses, "bonus_date")
+    rows = written_once(activity_snapshots(players, *facts, days, back, ahead), f"{root}/rows")
+    learned, now = rows.where(F.col("day") < F.lit(today)), rows.where(F.col("day") == F.lit(today))
+    if learned.select("label").distinct().count() < 2:
+        return now.select("player_id", F.lit(0.5).alias("score"))
+    forest = RandomForestClassifier(numTrees=60, maxDepth=6, minInstancesPerNode=20, seed=1)
+    classifier(FORECAST_FEATURES, forest).fit(learned).save(f"{root}/model")
+    return positive_probability(PipelineModel.load(f"{root}/model"), now).select("player_id", "score")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerpulse import config as C
@@ -15,6 +17,7 @@ from playerpulse.functions.rules import (
     money,
     month_of,
     pct2,
+    ratio2,
 )
 from playerpulse.operators.rollups import bonuses_in_window, player_ggr, redeemed_cost, sessions_in_window
 
@@ -142,6 +145,88 @@ def cohort_retention_by_tenure(players: DataFrame, sessions: DataFrame, max_tenu
     )
 
 
+def cohort_ngr_curve(
+    players: DataFrame, sessions: DataFrame, bonuses: DataFrame, w: ReportWindow = Q1_2026
+) -> DataFrame:
+    """Cumulative net revenue of each registration-month cohort by months since
+    registration, up to the last month before the reference date.
+
+    Months without activity have a row; activity before the registration month
+    never counts.  Sessions and bonuses are summed by player and month before
+    they meet their cohort.
+    """
+    last = F.trunc(F.date_sub(F.lit(w.as_of), 1), "month")
+    cohorts = players.select("player_id", month_of("registration_date").alias("registration_month")).where(
+        F.col("registration_month") <= last
+    )
+    ggr = sessions.select("player_id", month_of("activity_date").alias("month"), (F.col("stake_amount") - F.col("win_amount")).alias("amount"))
+    redeemed = bonuses.where(F.col("bonus_status") == C.REDEEMED)
+    cost = redeemed.select("player_id", month_of("bonus_date").alias("month"), (-F.col("bonus_amount")).alias("amount"))
+    monthly = (
+        ggr.unionByName(cost)
+        .where(F.col("player_id").isNotNull() & F.col("month").isNotNull())
+        .groupBy("player_id", "month")
+        .agg(money(F.sum("amount")).alias("amount"))
+        .join(cohorts, "player_id")
+        .groupBy("registration_month", "month")
+        .agg(money(F.sum("amount")).alias("ngr"))
+    )
+    tenure = F.months_between("month", "registration_month").cast("int")
+    months = F.explode(F.expr("sequence(registration_month, _last, interval 1 month)"))
+    grid = (
+        cohorts.groupBy("registration_month")
+        .agg(F.count(F.lit(1)).alias("cohort_size"))
+        .withColumn("_last", last)
+        .select("registration_month", "cohort_size", months.alias("month"))
+    )
+    so_far = Window.partitionBy("registration_month").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        grid.join(monthly, ["registration_month", "month"], "left")
+        .withColumn("ngr", F.coalesce("ngr", money(zero_money())))
+        .withColumn("cumulative_ngr", money(F.sum("ngr").over(so_far)))
+        .select(
+            "registration_month",
+            tenure.alias("tenure_month"),
+            "cohort_size",
+            "ngr",
+            "cumulative_ngr",
+            ratio2(F.col("cumulative_ngr"), F.col("cohort_size")).alias("cumulative_ngr_per_player"),
+        )
+        .orderBy("registration_month", "tenure_month")
+    )
+
+
+def retention_status_migration(players: DataFrame, sessions: DataFrame, w: ReportWindow = Q1_2026) -> DataFrame:
+    """Players by retention status on the first day of each month of the window
+    and on the first day of the next month.
+
+    A status looks back three calendar months.  One pass over the sessions finds
+    each player's latest activity before every one of these days.
+    """
+    days = [*w.months(), (w.months()[-1] + dt.timedelta(days=31)).replace(day=1)]
+    date = F.col("activity_date")
+    latest = [F.max(F.when((date >= F.add_months(F.lit(d), -3)) & (date < F.lit(d)), date)).alias(f"_{i}") for i, d in enumerate(days)]
+    looked_at = sessions.where((date >= F.add_months(F.lit(days[0]), -3)) & (date < F.lit(days[-1])))
+    last = looked_at.where(F.col("player_id").isNotNull()).groupBy("player_id").agg(*latest)
+
+    def status(i: int) -> Column:
+        seen = F.col(f"_{i}")
+        return F.when(seen.isNull(), F.lit("No Activity")).otherwise(retention_status(seen, w.with_(as_of=days[i])))
+
+    moves = F.array(
+        *[F.struct(F.lit(d).alias("month"), status(i).alias("from_status"), status(i + 1).alias("to_status")) for i, d in enumerate(days[:-1])]
+    )
+    counts = (
+        players.select("player_id")
+        .join(last, "player_id", "left")
+        .select(F.inline(moves))
+        .groupBy("month", "from_status", "to_status")
+        .agg(F.count(F.lit(1)).alias("players"))
+    )
+    before = F.sum("players").over(Window.partitionBy("month", "from_status"))
+    return counts.withColumn("share_pct", pct2(F.col("players"), before)).orderBy("month", "from_status", "to_status")
+
+
 CHURN_COLUMNS = [
     "player_id",
     "country",

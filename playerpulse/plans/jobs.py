@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse.config import Q1_2026, Q4_2025
 from playerpulse.operators import approx, campaigns, experiments, kpis, payments, quality, retention, rollups
-from playerpulse.session import run_dir
+from playerpulse.session import run_dir, shared_dir
 from playerpulse.sources.store import TableStore
 from playerpulse.sources.tables import read_tables
 
 
 def store_for(spark: SparkSession, job: str) -> TableStore:
-    """A table store in a new folder below the shared folder."""
-    return TableStore(spark, run_dir(spark, job))
+    """The stored tables of ``job``; running it again replaces them."""
+    return TableStore(spark, f"{shared_dir(spark)}/playerpulse/tables/{job}")
 
 
 # -- player tables -----------------------------------------------------------
@@ -126,6 +126,16 @@ def cohort_retention_by_tenure_job(spark: SparkSession, folder: str) -> DataFram
     return retention.cohort_retention_by_tenure(t.players, t.sessions)
 
 
+def cohort_ngr_curve_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return retention.cohort_ngr_curve(t.players, t.sessions, t.bonuses)
+
+
+def retention_status_migration_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return retention.retention_status_migration(t.players, t.sessions)
+
+
 def top_churn_risk_job(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return retention.top_churn_risk(t.players, t.sessions, t.bonuses)
@@ -157,6 +167,11 @@ def bonus_cost_by_campaign_month_job(spark: SparkSession, folder: str) -> DataFr
     return campaigns.bonus_cost_by_campaign_month(t.bonuses, t.campaigns)
 
 
+def campaign_player_payback_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return campaigns.campaign_player_payback(t.bonuses, t.campaigns, t.sessions, t.payments)
+
+
 def campaign_incrementality_job(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return campaigns.campaign_incrementality(t.players, t.bonuses, t.campaigns, t.sessions)
@@ -329,7 +344,7 @@ def deposit_conversion_model_job(spark: SparkSession, folder: str) -> DataFrame:
     save it, and score the held-out players with the saved model."""
     models, t, feats = _model_features(spark, folder)
     return models.train_and_score_holdout(
-        feats, t.assignments, "deposit_converted", f"{run_dir(spark, 'deposit_conversion_model')}/model"
+        feats, t.assignments, "deposit_converted", run_dir(spark, "deposit_conversion_model")
     )
 
 
@@ -337,7 +352,7 @@ def retention_14d_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """As ``deposit_conversion_model_job`` for 14-day retention."""
     models, t, feats = _model_features(spark, folder)
     return models.train_and_score_holdout(
-        feats, t.assignments, "retained_14d", f"{run_dir(spark, 'retention_14d_model')}/model"
+        feats, t.assignments, "retained_14d", run_dir(spark, "retention_14d_model")
     )
 
 
@@ -347,3 +362,12 @@ def ab_uplift_model_job(spark: SparkSession, folder: str) -> DataFrame:
     and pre-start play)."""
     models, t, feats = _model_features(spark, folder, with_cash=False)
     return models.uplift_scores(feats, t.assignments, run_dir(spark, "ab_uplift_model"))
+
+
+def churn_risk_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score this quarter's players for churn risk four weeks ahead."""
+    from playerpulse.operators import models
+
+    t = read_tables(spark, folder)
+    root = run_dir(spark, "churn_risk_forecast")
+    return models.churn_risk_forecast(t.players, t.sessions, t.payments, t.bonuses, root)

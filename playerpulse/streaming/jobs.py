@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.config import NORMAL, Q1_2026, ReportWindow
-from playerpulse.functions.rules import money, month_of, outside_window, utc_midnight_micros
+from playerpulse.functions.rules import money, month_of, outside_window, ratio2, utc_midnight_micros
 from playerpulse.operators.payments import RECORD_COLUMNS
 from playerpulse.plans.incremental import MonthlyKpiUpkeep, PlayerKpiUpkeep, player_bucket
 from playerpulse.sources.store import TableStore
@@ -41,6 +41,7 @@ GGR_LATENESS_DAYS = 3
 # Hours after the start of its business date after which the feed monitor
 # calls a row late.
 FEED_LATE_HOURS = 48
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 # -- KPI tables kept current from both feeds ---------------------------------
@@ -222,7 +223,8 @@ def stream_dq_alerts(
 # -- sessions ----------------------------------------------------------------
 def on_time_daily_ggr(sessions: DataFrame, lateness_days: int = GGR_LATENESS_DAYS) -> DataFrame:
     """Per activity date: on-time rows, late rows and GGR of the on-time rows
-    having both a stake and a win.  Works on a stream or a table."""
+    having both a stake and a win, and the latest arrival.  Works on a stream or
+    a table."""
     arrived = F.unix_micros("ingested_at")
     on_time = F.coalesce(arrived < utc_midnight_micros(F.col("activity_date"), lateness_days), F.lit(False))
     both = F.col("stake_amount").isNotNull() & F.col("win_amount").isNotNull()
@@ -230,6 +232,7 @@ def on_time_daily_ggr(sessions: DataFrame, lateness_days: int = GGR_LATENESS_DAY
         F.count(F.when(on_time, F.lit(1))).alias("sessions_on_time"),
         F.count(F.when(~on_time, F.lit(1))).alias("late_rows"),
         money(F.sum(F.when(on_time & both, F.col("stake_amount") - F.col("win_amount")))).alias("ggr"),
+        F.max("ingested_at").alias("last_arrival"),
     )
 
 
@@ -246,16 +249,55 @@ def stream_daily_ggr_on_time(
 
     A streaming aggregation keyed by activity date keeps running totals in the
     checkpoint (one small row per day); each micro-batch upserts the days it
-    changed into ``daily_ggr_on_time``.  Once a day's allowance has passed its
-    on-time figures cannot change; only its late-row count still grows.
+    changed into ``daily_ggr_on_time``.  Once the feed has passed a day's
+    allowance, the day's on-time figures go to ``daily_ggr_final``.  They change
+    there only if a file of earlier arrivals is delivered after all.
     """
     table = LatestByKey(store, "daily_ggr_on_time", ["activity_date"])
+    final = LatestByKey(store, "daily_ggr_final", ["activity_date"])
+    figures = ["activity_date", "sessions_on_time", "ggr"]
+
+    def apply(batch: DataFrame, key: str) -> None:
+        table.upsert(batch, key)
+        days = table.current()
+        reached = days.agg(F.max("last_arrival").alias("reached"))
+        closed = utc_midnight_micros(F.col("activity_date"), lateness_days) <= F.unix_micros("reached")
+        done = days.join(F.broadcast(reached), closed).select(*figures)
+        final.upsert(done.exceptAll(final.current()) if store.exists(final.name) else done, key)
+
     daily = on_time_daily_ggr(read_feed(spark, feed, "play_sessions", files_per_trigger), lateness_days)
-    writer = daily.writeStream.outputMode("update").foreachBatch(for_each_batch(table.upsert))
+    writer = daily.writeStream.outputMode("update").foreachBatch(for_each_batch(apply))
     run_available(writer, checkpoint)
     return table.current().select("activity_date", "sessions_on_time", "late_rows", "ggr")
 
 
+def session_load(sessions: DataFrame) -> DataFrame:
+    """Sessions and their minutes per UTC arrival hour and game type, and how many
+    ran at once on average if those minutes fell in that hour."""
+    hour = F.timestamp_micros(F.unix_micros("ingested_at") - F.pmod(F.unix_micros("ingested_at"), F.lit(3_600_000_000)))
+    totals = sessions.groupBy(hour.alias("arrival_hour"), "game_type").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.coalesce(F.sum("session_minutes"), F.lit(0)).cast("bigint").alias("session_minutes"),
+    )
+    return totals.withColumn("concurrent_load", ratio2(F.col("session_minutes"), F.lit(60)))
+
+
+def stream_session_minutes_by_hour(
+    spark: SparkSession, feed: str, store: TableStore, checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
+    """Play load per arrival hour and game type, kept current as sessions arrive.
+
+    Copies of a session count once, however far apart they are delivered, so the
+    checkpoint keeps the ids seen so far, in RocksDB files rather than memory.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    sessions = read_feed(spark, feed, "play_sessions", files_per_trigger).dropDuplicates(["session_id"])
+    table = LatestByKey(store, "session_minutes_by_hour", ["arrival_hour", "game_type"])
+    writer = session_load(sessions).writeStream.outputMode("update").foreachBatch(for_each_batch(table.upsert))
+    run_available(writer, checkpoint)
+    return table.current().select("arrival_hour", "game_type", "sessions", "session_minutes", "concurrent_load")
+
+
 def feed_health(
     rows: DataFrame, table_name: str, date_col: str, w: ReportWindow, late_hours: int = FEED_LATE_HOURS
 ) -> DataFrame:
@@ -345,3 +387,12 @@ SELECT check_name, transaction_id, player_id, transaction_date, transaction_type
        notes, ingested_at
 FROM checked WHERE check_name IS NOT NULL
 """
+
+SESSION_MINUTES_BY_HOUR_SQL = """
+WITH once AS (SELECT DISTINCT session_id, ingested_at, game_type, session_minutes FROM play_sessions)
+SELECT date_trunc('hour', ingested_at) AS arrival_hour, game_type, count(*) AS sessions,
+       CAST(coalesce(sum(session_minutes), 0) AS BIGINT) AS session_minutes,
+       CAST(round(CAST(coalesce(sum(session_minutes), 0) AS DECIMAL(18, 0)) / 60, 2) AS DECIMAL(38, 2)) AS concurrent_load
+FROM once
+GROUP BY ALL
+"""

@@ -155,3 +155,68 @@ def test_quality_checks(t):
     assert ids(quality.out_of_window(payments), "transaction_id") == [8]
     assert ids(quality.dq_orphan_sessions(t["play_sessions"], t["players"]), "session_id") == [9, 10]
     assert ids(quality.dq_orphan_bonuses(t["bonuses"], t["campaigns"]), "bonus_id") == [6]
+
+
+def test_cohort_ngr_curve(t):
+    found = shown(retention.cohort_ngr_curve(t["players"], t["play_sessions"], t["bonuses"]))
+    # December: players 1, 2 and 5.  January: players 3 and 4.  April is too late.
+    assert found == [
+        "2025-12-01,0,3,10,10,3.33",
+        "2025-12-01,1,3,-5,5,1.67",
+        "2025-12-01,2,3,0,5,1.67",
+        "2025-12-01,3,3,0,5,1.67",
+        "2026-01-01,0,2,0,0,0",
+        "2026-01-01,1,2,-49.99,-49.99,-25",
+        "2026-01-01,2,2,-20,-69.99,-35",
+    ]
+
+
+def test_retention_status_migration(t):
+    assert shown(retention.retention_status_migration(t["players"], t["play_sessions"])) == [
+        "2026-01-01,Active,Churn Risk,1,100",
+        "2026-01-01,No Activity,Churn Risk,1,20",
+        "2026-01-01,No Activity,No Activity,4,80",
+        "2026-02-01,Churn Risk,Churn Risk,2,100",
+        "2026-02-01,No Activity,No Activity,4,100",
+        "2026-03-01,Churn Risk,Churn Risk,1,50",
+        "2026-03-01,Churn Risk,No Activity,1,50",
+        "2026-03-01,No Activity,Active,1,25",
+        "2026-03-01,No Activity,At Risk,2,50",
+        "2026-03-01,No Activity,No Activity,1,25",
+    ]
+
+
+def test_campaign_player_payback(t):
+    found = campaigns.campaign_player_payback(t["bonuses"], t["campaigns"], t["play_sessions"], t["payment_txns"])
+    # Player 1 plays on 2026-03-02, the day after the last bonus of campaign 2.
+    assert sorted(shown(found)) == [
+        "1,1,10,0,0,-10,-0.83,2",
+        "1,2,60,0,20,-40,-0.83,2",
+        "1,5,50,0,0,-50,-0.83,2",
+        "2,1,5,0,40,35,-0.27,1",
+        "2,3,49.99,0,0,-49.99,-0.27,1",
+    ]
+
+
+def test_incrementality_recovers_a_planted_effect(spark):
+    """Made-up players bring 10 a day; from February all bring 2 more, and those
+    with a bonus another 5 for each day after it."""
+    players = spark.sql(
+        "select id as player_id, date'2025-01-01' as registration_date, if(id % 2 = 0, 'VIP', null) as initial_segment from range(40)"
+    )
+    bonuses = spark.sql(
+        """select id as bonus_id, id as player_id, 1 + id % 2 as campaign_id, date'2026-02-01' as bonus_date,
+                  cast(3 as decimal(12,2)) as bonus_amount, 'Redeemed' as bonus_status from range(20)"""
+    )
+    named = spark.sql("select id as campaign_id, 'c' as campaign_name, 't' as campaign_type from range(1, 3)")
+    sessions = spark.sql(
+        """select player_id * 1000 + n as session_id, player_id, date_add(date'2026-01-01', n) as activity_date,
+                  cast(10 + if(n >= 31, 2 + if(player_id < 20, 5, 0), 0) as decimal(12,2)) as stake_amount,
+                  cast(0 as decimal(12,2)) as win_amount
+           from (select id as player_id, explode(sequence(0, 80)) as n from range(40))"""
+    )
+    found = campaigns.campaign_incrementality(players, bonuses, named, sessions)
+    assert shown(found, "campaign_id", "recipients", "incremental_ggr", "incremental_ngr", "comparison_players") == [
+        "1,10,1400,1370,10",
+        "2,10,1400,1370,10",
+    ]
