@@ -56,6 +56,7 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def word_encoder(definition: str) -> WordEncoder:
-    """The worker's encoder for a tokenizer, kept from task to task."""
-    return WordEncoder(definition)
+def word_encoder(definition: str, most_words: int = 1_500_000) -> WordEncoder:
+    """The worker's encoder for a tokenizer, kept from task to task with up to
+    ``most_words`` words, about 200 bytes each."""
+    return WordEncoder(definition, most_words)

@@ -21,6 +21,8 @@ from playerpulse.llm.encoding import END, word_encoder
 from playerpulse.llm.storing import stored
 
 CAPACITY = 2048
+# Workers keep these while they run other steps.
+REMEMBERED_WORDS = 600_000
 
 # How many sequences hold these lengths, each with its number of copies.
 Plan = list[tuple[int, tuple[tuple[int, int], ...]]]
@@ -94,7 +96,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, id_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = word_encoder(definition), TaskContext.get().partitionId(), Counter()
+        encoder, part, seen = word_encoder(definition, REMEMBERED_WORDS), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
