@@ -67,6 +67,17 @@ def test_word_by_word_encoding_equals_whole_texts(texts, name):
         assert encoder.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoding_of_marks_capitals_and_white_space(name):
+    encoder = WordEncoder(tokenizer_json(name), most_words=500)
+    # Made-up scraps that tokenizers treat unlike plain words.
+    scraps = [" ", "  ", "\n", "\n\n", "\t", "\x1c", "\0", "\xa0", " the", " The,", " don't", "...", "$", "1", "İ", " Été", "e\u0301", " 中文", " Σς", "<|endoftext|>"]
+    dealt = random.Random(1)
+    for _ in range(3000):
+        text = "".join(dealt.choices(scraps, k=dealt.randint(0, 12)))
+        assert encoder.encode(text) == encoder.whole(text), text
+
+
 def test_token_shards_round_trip(spark, docs, no_docs, texts):
     definition = tokenizer_json("byte_bpe_50k.json")
     encoder = WordEncoder(definition)
