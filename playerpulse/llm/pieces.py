@@ -1,8 +1,9 @@
-"""Encoding with a vocabulary of scored pieces, and decoding.
+"""Encoding with a vocabulary of merged pieces, and decoding.
 
 An automaton over all pieces reads a word once.  At every character it reports
-the pieces that end there, longest first, by following its output links, and
-each of them may improve the best score of the word up to that character.
+the pieces that end there, by following its output links.  One of them is the
+last piece of the word up to that character: the one that merging leaves apart
+from the piece before it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 from zlib import crc32
 
 import ahocorasick
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"
-# Added to the lowest score for each byte of a character that no piece covers.
-UNKNOWN_PENALTY = 10.0
+# Stands before the first piece of a word and for characters without a piece.
+NOTHING = -1
 
 
 def piece_model(name: str, folder: str | None = None) -> bytes:
@@ -31,8 +33,42 @@ def piece_model(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+class Neighbours(dict):
+    """Whether merging leaves two pieces apart, by the number of the pair.
+
+    Adjacent parts merge when a piece joins them, that of the highest score
+    first and the leftmost of equals.  A word's pieces are what merging makes of
+    it exactly if every two neighbours are what it makes of these two.
+    """
+
+    def __init__(self, pieces: list[str], scores: dict[str, float], most_pairs: int = 300_000):
+        super().__init__()
+        self.pieces, self.scores, self.most_pairs = pieces, scores, most_pairs
+
+    def merged(self, text: str) -> list[str]:
+        """The parts that are left when nothing more merges."""
+        scores, parts = self.scores, list(text)
+        while True:
+            best, at = None, 0
+            for i, both in enumerate(map(add, parts, parts[1:])):
+                if both in scores and (best is None or scores[both] > best):
+                    best, at = scores[both], i
+            if best is None:
+                return parts
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+    def __missing__(self, pair: int) -> bool:
+        before, piece = divmod(pair, len(self.pieces))
+        both = [self.pieces[i] for i in (before, piece) if i != NOTHING]
+        if len(self) >= self.most_pairs:
+            self.clear()
+        text = "".join(both)
+        self[pair] = apart = (len(both) == 1 or text not in self.scores) and self.merged(text) == both
+        return apart
+
+
 class PieceCodec(dict):
-    """Segments texts into the pieces with the highest total score.
+    """Segments texts into the pieces that merging makes of their characters.
 
     The vocabulary must not have pieces with a blank after another character, so
     a text is encoded word by word, and the ids of short words are kept.
@@ -44,42 +80,33 @@ class PieceCodec(dict):
         vocabulary = SentencePieceProcessor(model_proto=model)
         self.pieces = [vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())]
         plain = [i for i in range(len(self.pieces)) if not (vocabulary.is_byte(i) or vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i))]
-        if any(BLANK in self.pieces[i].lstrip(BLANK) for i in plain):
+        scores = {self.pieces[i]: vocabulary.get_score(i) for i in plain}
+        if any(BLANK in piece.lstrip(BLANK) for piece in scores):
             raise ValueError("the vocabulary has pieces that join words")
+        if not all(score.is_integer() for score in scores.values()):
+            raise ValueError("the vocabulary's scores are not ranks of merges")
+        if any(character not in scores for piece in scores for character in piece):
+            raise ValueError("the vocabulary has pieces with characters that are no pieces")
         self.byte_ids = [vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes_of = {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.automaton = ahocorasick.Automaton()
         for i in plain:
-            self.automaton.add_word(self.pieces[i], (len(self.pieces[i]), vocabulary.get_score(i), i))
+            self.automaton.add_word(self.pieces[i], (len(self.pieces[i]), i))
         self.automaton.make_automaton()
-        self.unknown = min(vocabulary.get_score(i) for i in plain if vocabulary.get_score(i) > -1e8) - UNKNOWN_PENALTY
+        self.apart = Neighbours(self.pieces, scores)
         self.most_words, self.longest_word = most_words, longest_word
 
     def segment(self, word: str) -> list[int]:
-        """Ids of the best segmentation; of equal scores the longest last piece wins."""
-        lowest = float("-inf")
-        score, back = [0.0] + [lowest] * len(word), [(0, -1)] * (len(word) + 1)
-        done = 0
-
-        def cover(end: int) -> None:
-            """Characters up to ``end`` that no piece reached become bytes."""
-            for at in range(done + 1, end + 1):
-                if score[at] == lowest:
-                    score[at], back[at] = score[at - 1] + self.unknown * len(word[at - 1].encode()), (at - 1, -1)
-
-        for last, (length, worth, piece) in self.automaton.iter(word):
-            end = last + 1
-            if end - 1 > done:
-                cover(end - 1)
-                done = end - 1
-            if (total := score[end - length] + worth) > score[end]:
-                score[end], back[end] = total, (end - length, piece)
-        cover(len(word))
+        """Ids of the pieces of a word."""
+        last, apart, n = [NOTHING] * (len(word) + 1), self.apart, len(self.pieces)
+        for at, (length, piece) in self.automaton.iter(word):
+            if last[at + 1] == NOTHING and apart[last[at + 1 - length] * n + piece]:
+                last[at + 1] = piece
         ids, at = [], len(word)
         while at:
-            start, piece = back[at]
-            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(word[at - 1].encode())]
-            at = start
+            piece = last[at]
+            ids += [piece] if piece != NOTHING else [self.byte_ids[b] for b in reversed(word[at - 1].encode())]
+            at -= len(self.pieces[piece]) if piece != NOTHING else 1
         return ids[::-1]
 
     def __missing__(self, word: str) -> bytes:

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from playerpulse.llm import chunk_recipes, packing, pieces, quality, repeated_lines, shuffling, simhash, token_shards
@@ -104,21 +105,21 @@ def test_grammar_decodes_any_range():
         assert (token_shards.ids_between(grammar, start, end) == ids[start:end]).all()
 
 
-def test_pieces_round_trip_and_best_score(docs, texts):
+def test_pieces_round_trip_and_equal_plain_merging(docs, texts):
     model = pieces.piece_model("piece_bpe_32k.model")
     decoded = {r["doc_id"]: r["text"] for r in pieces.decode_pieces(pieces.encode_pieces(docs, model), model).collect()}
     for r in docs.collect():
         assert decoded[r["doc_id"]] == (r["text"] or "").replace("▁", " ")
-    codec = pieces.piece_codec(model)
-    scores = {p: (s, i) for p, (_, s, i) in codec.automaton.items()}
-    for word in ("▁the", "▁internationalization", "▁abcabcabc", "▁don't", "▁漢字", "▁▁▁x"):
-        best = [0.0] + [-1e18] * len(word)
-        for end in range(1, len(word) + 1):
-            best[end] = best[end - 1] + codec.unknown * len(word[end - 1].encode())
-            whole = [best[a] + scores[word[a:end]][0] for a in range(end) if word[a:end] in scores]
-            best[end] = max(whole) if whole else best[end]
-        worth = {i: s for s, i in scores.values()}
-        assert sum(worth.get(i, codec.unknown) for i in codec.segment(word)) == pytest.approx(best[-1])
+    codec, plain = pieces.PieceCodec(model, most_words=500), SentencePieceProcessor(model_proto=model)
+    codec.apart.most_pairs = 500
+    assert [codec.pieces[i] for i in codec.segment("▁understanding")] == ["▁understanding"]
+    # Made-up scraps that join to words, runs of blanks and characters without a piece.
+    scraps = [" ", "  ", " " * 17, "\n", "\t", "the", "inter", "nation", "al", "ization", "un", "s", "ing", "abc", "don't", "漢字", "é", "e\u0301", "😀", "\U00013000", "1", "...", "<0x0A>", "</s>"]
+    dealt = random.Random(2)
+    made = ["".join(dealt.choices(scraps, k=dealt.randint(1, 12))) for _ in range(3000)]
+    for text in [*texts, *made]:
+        ids = plain.encode(text or "")
+        assert codec.encode(text) == struct.pack(f"<{len(ids)}I", *ids), text
 
 
 def slow_fingerprint(text):
