@@ -35,6 +35,34 @@ def test_weights_from_labelled_pages(spark):
     assert learn_weights(pages.where("false"))[""] > 0
 
 
+RICH = """<h1>Short title</h1><p><a href="/x">Linked</a> opening.</p><div><div><p>Some words <a href="/y">here</a> and there.</p></div></div>
+<ul><li><a href="/1">One</a></li><li>Two</li></ul><table><tr><th>Year</th><td>1999</td></tr></table><p>The <a href="/z">end</a>.</p>"""
+RICH_TEXT = "Short title\nLinked opening.\nSome words here and there.\nOne\nTwo\nYear\n1999\nThe end."
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="content-sidebar-wrap"><article>{}</article><div class="sidebar">Other</div></div>',
+        '<div class="page has-sidebar"><main>{}</main></div>',
+        '<form action="/"><nav>Menu</nav><div>{}</div></form>',
+        '<div class="page has-sidebar"><div>{}</div><div class="share">Tell</div></div>',
+        '<article><form><div class="social-text">{}</div></form></article>',
+        '<p>Skip</p><div class="widget">{0}</div><div class="widget"><p>A b</p>{0}</div>',
+    ],
+)
+def test_marked_wrappers_do_not_hide_the_text(wrapper):
+    long = RICH.replace("The <a", "More words. " * 50 + "The <a")
+    assert RICH_TEXT.replace("The end", "More words. " * 50 + "The end") in main_text(f"<body>{wrapper.format(long)}</body>")
+
+
+def test_titles_in_headers_of_articles():
+    for header in ('<div class="article-header"><h1>Title</h1></div>', "<header><h1>Title</h1></header>"):
+        page = f"<body><header>Site</header><article>{header}<p>Some text.</p><div class='share'>Tell</div></article></body>"
+        assert main_text(page) == "Title\nSome text."
+    assert main_text("<div class='article-header'><h1>Title</h1></div><p>Some text and more.</p>") == "Title\nSome text and more."
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     found = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
