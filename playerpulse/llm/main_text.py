@@ -37,11 +37,15 @@ ASIDE_MARKS = set(
 )
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+BLOCKS = set("a blockquote dd div dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre section table tbody td th thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 DEFAULT_WEIGHTS = {"": 1.0}
 DEFAULT_TAG = -0.1
 LEAST_PENALTY = -0.05
+MOST_PENALTY = -1.0
+# A tag seen so often weighs half of what its counts say.
+FEW_TAGS = 50
 # What a word in a marked part counts against one outside.
 MARKED_SHARE = 0.05
 
@@ -180,9 +184,11 @@ def learn_weights(pages: DataFrame, html_col: str = "html", max_pages: int = 500
 
     Pages that mark their article with an ``article`` element are the labels.
     Up to ``max_pages`` of them, of ``max_chars`` characters at most and picked
-    by a hash, are counted.  A tag weighs the logarithm of how much more often it
-    occurs inside articles than around them, and never more than a small penalty.
-    Without labelled pages default weights are used.
+    by a hash, are counted, without the parts that are left out of scoring anyway.
+    A tag weighs the logarithm of how much more often it occurs inside articles
+    than around them, between a small penalty and that of one word, and the less
+    the fewer were seen.  Tags that were not seen and pages without labels have
+    default weights.
     """
     labelled = pages.select(F.col(html_col).alias("html")).where(F.col("html").contains("<article") & (F.length("html") <= max_chars))
     inside, outside = Counter(), Counter()
@@ -190,15 +196,14 @@ def learn_weights(pages: DataFrame, html_col: str = "html", max_pages: int = 500
     hashes = labelled.select(F.xxhash64("html").alias("hash")).orderBy("hash").limit(max_pages)
     last = hashes.agg(F.max("hash")).first()[0]
     for row in labelled.where(F.xxhash64("html") <= F.lit(last)).dropDuplicates(["html"]).limit(max_pages).collect():
-        for name in re.findall(r"</?([a-z][^\s/>]*)", re.sub(r"(?s)<article.*?(?:</article>|\Z)", "", row[0])):
-            outside[name] += 1
-        for name, _, within, _ in page_tokens(row[0]):
-            if name and within:
-                inside[name] += 1
-    weights = dict(DEFAULT_WEIGHTS)
+        for name, _, within, marked in page_tokens(row[0]):
+            if name and not marked:
+                (inside if within else outside)[name] += 1
+    weights = DEFAULT_WEIGHTS | dict.fromkeys(BLOCKS, DEFAULT_TAG)
     for name in inside | outside:
         share = (inside[name] + 1) / (inside.total() + 1), (outside[name] + 1) / (outside.total() + 1)
-        weights[name] = float(min(LEAST_PENALTY, np.log(share[0] / share[1])))
+        seen = inside[name] + outside[name]
+        weights[name] = float(min(LEAST_PENALTY, max(MOST_PENALTY, np.log(share[0] / share[1])) * seen / (seen + FEW_TAGS)))
     return weights
 
 

@@ -40,6 +40,15 @@ RICH = """<h1>Short title</h1><p><a href="/x">Linked</a> opening.</p><div><div><
 RICH_TEXT = "Short title\nLinked opening.\nSome words here and there.\nOne\nTwo\nYear\n1999\nThe end."
 
 
+def test_articles_with_links_lists_tables_and_nested_parts(spark):
+    links = "".join(f'<li><a href="/{i}">Menu {i}</a></li>' for i in range(20))
+    page = "<html><body><nav><ul>{0}</ul></nav><div class='ad'><a>Buy</a></div><article><h1>Title {1}</h1><p>Plain text.</p></article><footer><ul>{0}</ul></footer></body></html>"
+    pages = spark.createDataFrame([(page.format(links, i),) for i in range(60)], "html string")
+    weights = learn_weights(pages)
+    assert min(weights[name] for name in ("a", "li", "ul", "div")) >= -1
+    assert main_text(f"<body><nav><ul>{links}</ul></nav><article>{RICH}</article><footer>{links}</footer></body>", weights) == RICH_TEXT
+
+
 @pytest.mark.parametrize(
     "wrapper",
     [
