@@ -22,7 +22,7 @@ from playerpulse.llm.cells import SAMPLE, crowded, split_crowded, whole_cells
 from playerpulse.llm.components import components
 from playerpulse.llm.storing import stored
 
-ORDERS = 24
+LEAST_ORDERS, MOST_ORDERS = 24, 64
 WINDOW = 0.6
 CELL_WIDTH = 4 * WINDOW
 CELL_LIMIT = 4096
@@ -31,9 +31,10 @@ ROWS_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class Search:
-    """Signs that lead each order, and collisions that make a pair worth comparing."""
+    """Orders, signs that lead each, and collisions that make a pair worth comparing."""
 
     similarity: float
+    orders: int
     signs: int
     collisions: int
 
@@ -41,25 +42,30 @@ class Search:
 def calibrate(similarity: float, rows: int, recall: float = 0.995) -> Search:
     """Settings under which a pair just at ``similarity`` is found with ``recall``.
 
-    More rows get more signs, so that windows hold about as many as before; the
+    More rows get more signs, so that windows hold about as many as before.  Signs
+    part near vectors too, so there are as many orders as a single collision
+    needs for the recall, and fewer signs where that would be too many.  The
     number of collisions asked for is the highest that keeps the recall.
     """
-    signs = min(20, max(1, round(log2(max(rows, 2))) - 7))
+    signs, orders = min(20, max(1, round(log2(max(rows, 2))) - 7)) + 1, None
     apart = sqrt(2 - 2 * similarity)
-    near = (1 - acos(similarity) / pi) ** signs * (erf(WINDOW / apart / sqrt(2)) if apart else 1.0)
+    while orders is None:
+        signs -= 1
+        near = (1 - acos(similarity) / pi) ** signs * (erf(WINDOW / apart / sqrt(2)) if apart else 1.0)
+        orders = next((n for n in range(LEAST_ORDERS, MOST_ORDERS + 1) if (1 - near) ** n <= 1 - recall), None)
     missed, collisions = 0.0, 0
-    while collisions < ORDERS:
-        missed += comb(ORDERS, collisions) * near**collisions * (1 - near) ** (ORDERS - collisions)
+    while collisions < orders:
+        missed += comb(orders, collisions) * near**collisions * (1 - near) ** (orders - collisions)
         if missed > 1 - recall:
             break
         collisions += 1
-    return Search(similarity, signs, max(1, collisions))
+    return Search(similarity, orders, signs, max(1, collisions))
 
 
 def _places(vectors: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
     """Signs and position of each vector in each order."""
-    directions = np.random.default_rng(11).standard_normal((vectors.shape[1], ORDERS * (search.signs + 1)))
-    along = (vectors @ directions).reshape(len(vectors), ORDERS, search.signs + 1)
+    directions = np.random.default_rng(11).standard_normal((vectors.shape[1], search.orders * (search.signs + 1)))
+    along = (vectors @ directions).reshape(len(vectors), search.orders, search.signs + 1)
     return (along[:, :, 1:] > 0) @ (1 << np.arange(search.signs)), along[:, :, 0]
 
 
@@ -112,7 +118,7 @@ def _compare(cell: _Rows, search: Search) -> tuple[np.ndarray, np.ndarray, np.nd
         if across:
             met &= block[rows][:, None] != block[others]
         count = np.zeros(met.shape, np.int8)
-        for o in range(ORDERS):
+        for o in range(search.orders):
             hit = (signs[rows, o][:, None] == signs[others, o]) & (np.abs(along[rows, o][:, None] - along[others, o]) <= WINDOW)
             count += hit
             if o < order:
@@ -167,11 +173,11 @@ def near_duplicate_vectors(
                 continue
             signs, along = _places(_unit(batch.column("vector"), len(batch)), search)
             step = np.floor(along / CELL_WIDTH).astype(np.int64)
-            for order in range(ORDERS):
+            for order in range(search.orders):
                 near = np.flatnonzero(along[:, order] - step[:, order] * CELL_WIDTH <= WINDOW)
                 who = np.r_[np.arange(len(batch)), near]
                 home = np.arange(len(who)) < len(batch)
-                cell = ((signs[who, order] * ORDERS + order) << 16) + (step[who, order] - ~home + (1 << 15))
+                cell = ((signs[who, order] * search.orders + order) << 16) + (step[who, order] - ~home + (1 << 15))
                 columns = [pa.array(cell), pa.array(np.full(len(who), order, np.int32)), pa.array(home)]
                 yield pa.record_batch([*columns, *(c.take(pa.array(who)) for c in batch.columns)], ["cell", "order", "home", *batch.schema.names])
 

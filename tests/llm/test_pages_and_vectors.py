@@ -80,6 +80,20 @@ def test_components_of_paths_and_stars(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+@pytest.mark.parametrize("similarity", [0.95, 0.8])
+@pytest.mark.parametrize("rows", [10, 10**4, 3 * 10**6, 25 * 10**6, 10**8, 10**10])
+def test_pairs_at_the_limit_are_found_in_tables_of_any_size(rows, similarity):
+    search = vector_links.calibrate(similarity, rows)
+    rng = np.random.default_rng(4)
+    one, other = rng.standard_normal((2, 6000, 32))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    signs, along = vector_links._places(np.vstack([one, similarity * one + (1 - similarity**2) ** 0.5 * other]), search)
+    met = (signs[:6000] == signs[6000:]) & (np.abs(along[:6000] - along[6000:]) <= vector_links.WINDOW)
+    assert (met.sum(axis=1) >= search.collisions).mean() >= 0.992
+
+
 @pytest.mark.parametrize("limit", [vector_links.CELL_LIMIT, 64])
 def test_vector_links_match_brute_force(spark, monkeypatch, limit):
     """Crowded cells, which the lower limit makes, are split without counting a
