@@ -1,37 +1,78 @@
-"""Removing passages that repeat across documents, line by line."""
+"""Removing passages that repeat across documents.
+
+A passage is a paragraph or a run of neighbouring lines in one, so that it is
+found whether it stands in one line or is wrapped into many.
+"""
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from playerpulse.llm.storing import stored
 
-# Shorter lines, such as headings and licence notices, recur in honest text.
+# Shorter passages, such as headings, recur in honest text.
 MIN_WORDS = 20
 
 
-def long_lines(text: str | None, min_words: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """Line number, offset, length and digest of each line with enough words.
+def runs(lengths: list[int], min_words: int) -> set[tuple[int, int]]:
+    """Start and end of the runs to compare in a paragraph with lines of so many
+    words: all of it, and the shortest from and up to each line that have enough."""
+    before = [0, *accumulate(lengths)]
+    if before[-1] < min_words:
+        return set()
+    found = {(0, len(lengths))}
+    for line in range(len(lengths)):
+        if (end := bisect_left(before, before[line] + min_words)) < len(before):
+            found.add((line, end))
+        if (start := bisect_right(before, before[line + 1] - min_words) - 1) >= 0:
+            found.add((start, line + 1))
+    return found
+
+
+def passages(text: str | None, min_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """First line, number of lines and digest of each run with enough words.
 
     The digest is that of the lower-cased words with single spaces between.
+    Blank lines end a paragraph.
     """
-    at = 0
-    for number, line in enumerate((text or "").split("\n")):
-        words = line.lower().split()
-        if len(words) >= min_words:
-            yield number, at, len(line), xxhash.xxh3_128_digest(" ".join(words).encode())
-        at += len(line) + 1
+    paragraph: list[list[str]] = []
+    for number, line in enumerate([*(text or "").split("\n"), ""]):
+        if words := line.lower().split():
+            paragraph.append(words)
+            continue
+        lines = [" ".join(words) for words in paragraph]
+        for start, end in sorted(runs([len(words) for words in paragraph], min_words)):
+            yield number - len(lines) + start, end - start, xxhash.xxh3_128_digest(" ".join(lines[start:end]).encode())
+        paragraph = []
+
+
+@F.pandas_udf(ArrayType(ArrayType(LongType())))
+def line_spans(texts: pd.Series, lines: pd.Series) -> pd.Series:
+    """Offset and length of the numbered lines of each text."""
+
+    def spans(text: str | None, numbers: list[int] | None) -> list[list[int]] | None:
+        if text is None or numbers is None:
+            return None
+        lengths = [len(line) for line in text.split("\n")]
+        starts = [0, *accumulate(length + 1 for length in lengths)]
+        return [[starts[i], lengths[i]] for i in numbers if i < len(lengths)]
+
+    return pd.Series([spans(*row) for row in zip(texts, lines)], dtype=object)
 
 
 def remove_repeated_lines(
     docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with every repeated line of ``min_words`` words or more removed
+    """``docs`` with every repeated passage of ``min_words`` words or more removed
     but for its first occurrence by document id and place.
 
     All rows and columns are returned, with the remaining text in ``text_col``
@@ -44,27 +85,29 @@ def remove_repeated_lines(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.columns
-            found = [(i, *line) for i, t in zip(ids.to_pylist(), texts) for line in long_lines(t.as_py(), min_words)]
-            columns = list(zip(*found)) or [()] * 5
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["id", "line", "at", "length", "digest"])
+            found = [(i, *line) for i, t in zip(ids.to_pylist(), texts) for line in passages(t.as_py(), min_words)]
+            columns = list(zip(*found)) or [()] * 4
+            types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["id", "line", "n_lines", "digest"])
 
     source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col)
-    lines = stored(source.mapInArrow(cut, "id long, line int, at long, length long, digest binary"), "lines")
+    found = stored(source.mapInArrow(cut, "id long, line int, n_lines int, digest binary"), "passages")
     repeated = (
-        lines.groupBy("digest")
+        found.groupBy("digest")
         .agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .select("digest", "first")
     )
     removed = (
-        lines.join(repeated, "digest")
+        found.join(repeated, "digest")
         .where(F.struct("id", "line") != F.col("first"))
-        .groupBy(F.col("id").alias("_id"))
-        .agg(F.sort_array(F.collect_set(F.struct("line", "at", "length"))).alias("_lines"))
+        .select(F.col("id").alias("_id"), F.explode(F.sequence("line", F.col("line") + F.col("n_lines") - 1)).alias("line"))
+        .groupBy("_id")
+        .agg(F.sort_array(F.collect_set("line")).alias("_lines"))
     )
-    kept = F.expr(f"array_join(filter(split(`{text_col}`, '\\n', -1), (x, i) -> not array_contains(_lines.line, i)), '\\n')")
-    spans = F.transform("_lines", lambda x: F.struct(x["at"].alias("offset"), x["length"].alias("length")))
+    kept = F.expr(f"array_join(filter(split(`{text_col}`, '\\n', -1), (x, i) -> not array_contains(_lines, i)), '\\n')")
+    affected = F.when(F.col("_id").isNotNull(), F.col(f"`{text_col}`"))
+    spans = F.transform(line_spans(affected, "_lines"), lambda x: F.struct(x[0].alias("offset"), x[1].alias("length")))
     joined = docs.join(removed, F.col(id_col).cast("long") == F.col("_id"), "left")
     columns = [F.when(F.col("_id").isNull(), F.col(f"`{c}`")).otherwise(kept).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
     return joined.select(

@@ -4,6 +4,7 @@ computations of the same results."""
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -187,23 +188,50 @@ def test_repeated_lines_stay_once(docs, no_docs):
     after = rows(repeated_lines.remove_repeated_lines(docs))
     assert len(after) == len(before) and set(after[0]) == {*docs.columns, "removed", "n_removed"}
     key = lambda line: " ".join(line.lower().split())
+    least = repeated_lines.MIN_WORDS
     seen, expected = set(), {None: before[None]}
     for i in sorted(i for i in before if i is not None):
-        lines = [(line, key(line)) for line in (before[i] or "").split("\n")]
-        kept = []
-        for line, k in lines:
-            if len(k.split()) < repeated_lines.MIN_WORDS or k not in seen:
-                kept.append(line)
-            seen.add(k)
-        expected[i] = None if before[i] is None else "\n".join(kept)
+        lines, repeated = (before[i] or "").split("\n"), set()
+        blank = [-1, *(n for n, line in enumerate(lines) if not key(line)), len(lines)]
+        for a, b in itertools.combinations(range(len(lines) + 1), 2):
+            run = tuple(map(key, lines[a:b]))
+            if all(run) and len(" ".join(run).split()) >= least:
+                whole = a - 1 in blank and b in blank
+                for k in (run, " ".join(run)) if whole else (run,):
+                    repeated |= set(range(a, b)) if k in seen else set()
+                    seen.add(k)
+        expected[i] = None if before[i] is None else "\n".join(x for n, x in enumerate(lines) if n not in repeated)
     assert {r["doc_id"]: r["text"] for r in after} == expected
     for r in after:
-        for offset, length in r["removed"]:
-            assert key(before[r["doc_id"]][offset : offset + length]) in seen
+        cut = [before[r["doc_id"]][offset : offset + length] for offset, length in r["removed"]]
+        assert len(cut) == r["n_removed"]
+        assert Counter(cut) == Counter((before[r["doc_id"]] or "").split("\n")) - Counter((r["text"] or "").split("\n"))
     assert sum(r["n_removed"] for r in after) > 3
     assert rows(repeated_lines.remove_repeated_lines(no_docs)) == []
 
 
+def test_wrapped_passages_stay_once(spark):
+    rng = random.Random(8)
+    words = sentence(rng, 65).split()
+    wrap = lambda n: "\n".join(" ".join(words[i : i + n]) for i in range(0, len(words), n))
+    heading = "A heading of five words"
+    texts = [
+        f"{heading}\n\n{wrap(10)}\n\nFirst end.",
+        f"{heading}\n\n{wrap(10)}\n\nSecond end.",
+        f"Third start\n{wrap(10)}\nthird end.",
+        f"{heading}\n\n{wrap(13)}\n\nFourth end.",
+        f"{heading}\n\n{wrap(99)}\n\nFifth end.",
+    ]
+    found = repeated_lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["text"] for r in found.orderBy("doc_id").collect()] == [
+        texts[0],
+        f"{heading}\n\n\nSecond end.",
+        "Third start\nthird end.",
+        f"{heading}\n\n\nFourth end.",
+        f"{heading}\n\n\nFifth end.",
+    ]
+
+
 def test_packing_places_every_piece_once(docs, no_docs):
     definition = tokenizer_json("word_bpe_49k.json")
     encoder = WordEncoder(definition)
