@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 from zlib import crc32
 
 import numpy as np
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from playerpulse.llm.encoding import END, END_ID, word_encoder
 
 BLOCK_IDS = 1 << 19
-ROUNDS = 4
 LEAST = 16
 SLOT_BITS = 17
 
@@ -41,8 +41,9 @@ class Grammar:
     symbols: np.ndarray
 
 
-def build_grammar(ids: np.ndarray, rounds: int = ROUNDS, least: int = LEAST) -> Grammar:
-    """Replace pairs that occur ``least`` times or more.
+def build_grammar(ids: np.ndarray, rounds: int | None = None, least: int = LEAST) -> Grammar:
+    """Replace pairs that occur ``least`` times or more, until a round finds none
+    or after ``rounds``.
 
     Each round replaces every place whose pair is more frequent than the pairs
     that overlap it.  Pairs are counted and named in a hash table; of pairs that
@@ -52,17 +53,19 @@ def build_grammar(ids: np.ndarray, rounds: int = ROUNDS, least: int = LEAST) ->
     symbols = ids.astype(np.uint32)
     first = int(symbols.max(initial=0)) + 1
     left, right, lengths = [], [], np.ones(first, np.int64)
-    for _ in range(rounds):
+    for _ in islice(count(), rounds):
         if len(symbols) < 2:
             break
         slot = ((symbols[:-1] * np.uint32(2654435769) ^ symbols[1:] * np.uint32(2246822519)) >> np.uint32(32 - SLOT_BITS)).astype(np.intp)
-        rank = np.bincount(slot, minlength=1 << SLOT_BITS).astype(np.int32)[slot]
+        rank = np.bincount(slot, minlength=1 << SLOT_BITS)[slot]
         ends = np.flatnonzero(symbols == END_ID)
         rank[ends[ends < len(rank)]] = 0
         rank[ends[ends > 0] - 1] = 0
-        rank *= 2
-        rank[1::2] += 1  # Neighbouring places never tie.
-        best = rank >= 2 * least
+        best = rank >= least
+        # Equally frequent pairs go by slot, so that all copies of a passage are
+        # replaced alike, and only equal neighbours by place.
+        rank = (rank << SLOT_BITS | slot) << 1
+        rank[1::2] += 1
         best[1:] &= rank[1:] > rank[:-1]
         best[:-1] &= rank[:-1] > rank[1:]
         at = np.flatnonzero(best)

@@ -106,6 +106,14 @@ def test_grammar_decodes_any_range():
         assert (token_shards.ids_between(grammar, start, end) == ids[start:end]).all()
 
 
+def test_long_repeated_passages_become_one_symbol():
+    passage = np.random.default_rng(6).permutation(np.arange(1, 1001))
+    ids = np.tile(np.append(passage, 0), 40).astype("<u4")
+    grammar = token_shards.build_grammar(ids)
+    assert grammar.lengths.max() > 500 and len(grammar.symbols) < 200
+    assert (token_shards.expand(grammar, grammar.symbols) == ids).all()
+
+
 def test_pieces_round_trip_and_equal_plain_merging(docs, texts):
     model = pieces.piece_model("piece_bpe_32k.model")
     decoded = {r["doc_id"]: r["text"] for r in pieces.decode_pieces(pieces.encode_pieces(docs, model), model).collect()}
