@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from playerpulse.llm import (
     chunk_recipes,
+    hard_negatives,
     main_text,
     packing,
     pieces,
     quality,
+    repeated_bytes,
     repeated_lines,
     shuffling,
     simhash,
     token_shards,
     vector_links,
+    whitening,
 )
 from playerpulse.llm.encoding import tokenizer_json
 from playerpulse.session import run_dir
@@ -109,3 +112,30 @@ def shuffled_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every vector at a cosine of 0.95 or more."""
     return vector_links.near_duplicate_vectors(read(spark, folder, "embeddings"), similarity=0.95)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 principal components of every vector, scaled to variance one."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", whitening.quantised("embedding", 64, 1_000_000).alias("vector"))
+    return whitening.whiten(vectors, components=16).withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes found elsewhere."""
+    left = repeated_bytes.remove_repeated_bytes(read(spark, folder, "documents"), length=400)
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.  A seventh of the labels is moved
+    on by one, so that near vectors of another label exist."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vector = whitening.quantised("embedding", 256).alias("vector")
+    rows = read(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), vector)
+    return hard_negatives.hard_negatives(rows, F.col("id") % 100 == 0)
