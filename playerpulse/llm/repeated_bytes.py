@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playerpulse.llm.equal_rows import multikey_order, repeated_rows, whole
 from playerpulse.llm.storing import stored
 
 # A text is read in parts of so many bytes.
@@ -76,32 +77,6 @@ class Anchors:
             yield from zip(*((x + start).tolist() for x in self._part(data)))
 
 
-def multikey_order(keys: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Order of rows by several keys, and for each key the flags of the ordered
-    rows that equal the row before in all keys up to it.  Only rows that are
-    still equal are sorted by the next key."""
-    order = np.arange(len(keys[0]))
-    equal, flags = np.r_[False, np.ones(max(0, len(order) - 1), bool)][: len(order)], []
-    for key in keys:
-        tied = np.flatnonzero(equal | np.r_[equal[1:], False])
-        run = np.cumsum(~equal)[tied]
-        rows = order[tied]
-        order[tied] = rows[np.lexsort((key[rows], run))]
-        ordered = key[order]
-        equal = equal & np.r_[False, ordered[1:] == ordered[:-1]][: len(order)]
-        flags.append(equal)
-    return order, flags
-
-
-def _whole(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
-    table = [batch for batch in batches if len(batch)]
-    return pa.Table.from_batches(table) if table else None
-
-
-def _columns(table: pa.Table, names: str) -> list[np.ndarray]:
-    return [table[name].to_numpy() for name in names.split()]
-
-
 def _sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of one range that repeat as a whole, and those to look into.
 
@@ -109,9 +84,9 @@ def _sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     among them.  If a stretch has a neighbour with the same anchor that differs,
     one copy of either is looked into; so is what might go on in another range.
     """
-    if not (table := _whole(batches)):
+    if not (table := whole(batches)):
         return
-    order, (_, near, wide) = multikey_order(_columns(table, "lead near wide"))
+    order, (_, near, wide) = multikey_order([table[c].to_numpy() for c in ("lead", "near", "wide")])
     if not len(order):
         return
     group = np.cumsum(~near) - 1
@@ -125,21 +100,6 @@ def _sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield batch
 
 
-def _sorted_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings of one range that equal a neighbour; its first and last one are
-    returned in any case, with their digest, to be compared with other ranges."""
-    if not (table := _whole(batches)):
-        return
-    order, (_, same) = multikey_order(_columns(table, "high low"))
-    repeated = same | np.r_[same[1:], False]
-    end = np.zeros(len(order), bool)
-    end[[0, -1]] = True
-    keep = np.flatnonzero(repeated | end)
-    rows = table.take(pa.array(order[keep]))
-    for batch in rows.append_column("repeated", pa.array(repeated[keep])).append_column("end", pa.array(end[keep])).to_batches(1 << 16):
-        yield batch
-
-
 def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
     """``(row, first, last)``: strings of ``length`` bytes that start from
     ``first`` to ``last`` in the text of ``row`` and also start elsewhere.
@@ -181,13 +141,8 @@ def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
 
     ranges = stretches.where("unclear").groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     single = texts.join(ranges, "row", "left").mapInArrow(strings, "high long, low long, row long, first int")
-    single = single.repartitionByRange("high", "low", "row", "first")
-    found = stored(single.mapInArrow(_sorted_strings, "high long, low long, row long, first int, repeated boolean, end boolean"), "strings")
-    # Two strings a range at most: equal ones in different ranges are among them.
-    across = found.where("end").groupBy("high", "low").count().where("count > 1").select("high", "low")
-    ends = found.where("end and not repeated").join(across, ["high", "low"], "left_semi")
-    one = [found.where("repeated").select("row", "first", F.col("first").alias("last")), ends.select("row", "first", F.col("first").alias("last"))]
-    return stretches.where("repeated").select("row", "first", "last").unionAll(one[0]).unionAll(one[1])
+    string = repeated_rows(single, ["high", "low"]).select("row", "first", F.col("first").alias("last"))
+    return stretches.where("repeated").select("row", "first", "last").unionAll(string)
 
 
 def _cut(text: bytes, starts: list[dict], length: int) -> tuple[bytes, list[dict]]:

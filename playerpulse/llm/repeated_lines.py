@@ -1,72 +1,91 @@
 """Removing passages that repeat across documents.
 
-A passage is a paragraph or a run of neighbouring lines in one, so that it is
-found whether it stands in one line or is wrapped into many.
+Texts are cut into lines, and lines into sentences, also where a capital follows
+a blank, since a passage may have been pasted into the middle of a sentence.
+Runs of neighbouring pieces are normalised and their digests compared over
+all documents.  What an earlier document has is removed where it is long enough.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
-
-from playerpulse.llm.storing import stored
-
-# Shorter passages, such as headings, recur in honest text.
-MIN_WORDS = 20
-
-
-def runs(lengths: list[int], min_words: int) -> set[tuple[int, int]]:
-    """Start and end of the runs to compare in a paragraph with lines of so many
-    words: all of it, and the shortest from and up to each line that have enough."""
-    before = [0, *accumulate(lengths)]
-    if before[-1] < min_words:
-        return set()
-    found = {(0, len(lengths))}
-    for line in range(len(lengths)):
-        if (end := bisect_left(before, before[line] + min_words)) < len(before):
-            found.add((line, end))
-        if (start := bisect_right(before, before[line + 1] - min_words) - 1) >= 0:
-            found.add((start, line + 1))
-    return found
 
+from playerpulse.llm.equal_rows import repeated_rows
 
-def passages(text: str | None, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """First line, number of lines and digest of each run with enough words.
+# Shorter passages, such as headings and notices, recur in honest text.
+MIN_WORDS = 40
+# Words that are compared at a time.  Fewer would often be equal by chance.
+RUN_WORDS = 15
+PARAGRAPH = re.compile(r"\n\s*\n|\Z")
+CUT = re.compile(r"[.!?。！？]+\s*|\n\s*|(?<=\s)(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я])")
 
-    The digest is that of the lower-cased words with single spaces between.
-    Blank lines end a paragraph.
-    """
-    paragraph: list[list[str]] = []
-    for number, line in enumerate([*(text or "").split("\n"), ""]):
-        if words := line.lower().split():
-            paragraph.append(words)
-            continue
-        lines = [" ".join(words) for words in paragraph]
-        for start, end in sorted(runs([len(words) for words in paragraph], min_words)):
-            yield number - len(lines) + start, end - start, xxhash.xxh3_128_digest(" ".join(lines[start:end]).encode())
-        paragraph = []
 
+def pieces(text: str) -> tuple[list[int], list[str], list[int]]:
+    """Where the pieces of a text start and the last one ends, their words, and
+    the numbers of the pieces that start more than a line.
 
-@F.pandas_udf(ArrayType(ArrayType(LongType())))
-def line_spans(texts: pd.Series, lines: pd.Series) -> pd.Series:
-    """Offset and length of the numbered lines of each text."""
+    A line break before a small letter may only wrap a sentence.  Passages are
+    therefore compared with and without such breaks.
+    """
+    starts, words, firm, start, wrapped = [], [], [], 0, False
+    for end, found in [*((m.end(), m.group()) for m in CUT.finditer(text)), (len(text), "")]:
+        if piece := " ".join(text[start:end].lower().split()):
+            if not wrapped:
+                firm.append(len(words))
+            starts.append(start)
+            words.append(piece)
+            start = end
+            wrapped = found[:1] == "\n" and text[end : end + 1].islower()
+    return [*starts, len(text)], words, [*firm, len(words)]
+
+
+def runs(bounds: list[int], before: list[int], least: int) -> set[tuple[int, int]]:
+    """The shortest runs with ``least`` words from and up to each of the bounds,
+    given how many words come before every piece."""
+    counts, found = [before[b] for b in bounds], set()
+    for at, count in enumerate(counts):
+        if (end := bisect_left(counts, count + least)) < len(counts):
+            found.add((bounds[at], bounds[end]))
+        if (start := bisect_right(counts, count - least) - 1) >= 0:
+            found.add((bounds[start], bounds[at]))
+    return found
 
-    def spans(text: str | None, numbers: list[int] | None) -> list[list[int]] | None:
-        if text is None or numbers is None:
-            return None
-        lengths = [len(line) for line in text.split("\n")]
-        starts = [0, *accumulate(length + 1 for length in lengths)]
-        return [[starts[i], lengths[i]] for i in numbers if i < len(lengths)]
 
-    return pd.Series([spans(*row) for row in zip(texts, lines)], dtype=object)
+def passages(text: str, least: int = RUN_WORDS) -> Iterator[tuple[int, int, int]]:
+    """Digest, start and end of every run of pieces to compare, each within a
+    paragraph, so that a heading is not compared together with what follows."""
+    offset = 0
+    for paragraph in PARAGRAPH.finditer(text):
+        starts, words, firm = pieces(text[offset : paragraph.end()])
+        before = [0, *accumulate(piece.count(" ") + 1 for piece in words)]
+        found = runs(list(range(len(starts))), before, least)
+        if len(firm) < len(starts):
+            found |= runs(firm, before, least)
+        for first, end in found:
+            yield xxhash.xxh3_64_intdigest(" ".join(words[first:end])), offset + starts[first], offset + starts[end]
+        offset = paragraph.end()
+
+
+def chains(text: str, spans: list[dict], least: int) -> list[dict]:
+    """Spans joined where nothing but white space is between them, as offset and
+    length, if they have enough words together."""
+    joined: list[list[int]] = []
+    for start, end in sorted((s["start"], s["end"]) for s in spans):
+        if joined and not text[joined[-1][1] : start].strip():
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    return [{"offset": a, "length": b - a} for a, b in joined if len(text[a:b].split()) >= least]
 
 
 def remove_repeated_lines(
@@ -76,42 +95,46 @@ def remove_repeated_lines(
     but for its first occurrence by document id and place.
 
     All rows and columns are returned, with the remaining text in ``text_col``
-    and two columns more: ``removed``, the lines taken out as offset and length
-    in the original text, and ``n_removed``.  Texts that lose nothing stay as
-    they are, null included.  Rows without an id neither lose nor claim lines.
-    Rows that share an id are one document, so that they lose the same lines.
+    and two columns more, which replace any of their names: ``removed``, the
+    passages taken out as offset and length in the original text, and
+    ``n_removed``.  Texts that lose nothing stay as they are, null included.
+    Rows without an id neither lose nor claim passages.  Rows with equal id and
+    text are one document, so that they lose the same passages.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.columns
-            found = [(i, *line) for i, t in zip(ids.to_pylist(), texts) for line in passages(t.as_py(), min_words)]
-            columns = list(zip(*found)) or [()] * 4
-            types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["id", "line", "n_lines", "digest"])
-
-    source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col)
-    found = stored(source.mapInArrow(cut, "id long, line int, n_lines int, digest binary"), "passages")
-    repeated = (
-        found.groupBy("digest")
-        .agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("digest", "first")
-    )
-    removed = (
-        found.join(repeated, "digest")
-        .where(F.struct("id", "line") != F.col("first"))
-        .select(F.col("id").alias("_id"), F.explode(F.sequence("line", F.col("line") + F.col("n_lines") - 1)).alias("line"))
-        .groupBy("_id")
-        .agg(F.sort_array(F.collect_set("line")).alias("_lines"))
-    )
-    kept = F.expr(f"array_join(filter(split(`{text_col}`, '\\n', -1), (x, i) -> not array_contains(_lines, i)), '\\n')")
-    affected = F.when(F.col("_id").isNotNull(), F.col(f"`{text_col}`"))
-    spans = F.transform(line_spans(affected, "_lines"), lambda x: F.struct(x[0].alias("offset"), x[1].alias("length")))
-    joined = docs.join(removed, F.col(id_col).cast("long") == F.col("_id"), "left")
-    columns = [F.when(F.col("_id").isNull(), F.col(f"`{c}`")).otherwise(kept).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(
-        *columns,
-        F.coalesce(spans, F.expr("cast(array() as array<struct<offset: bigint, length: bigint>>)")).alias("removed"),
-        F.coalesce(F.size("_lines"), F.lit(0)).alias("n_removed"),
+            for doc, row, text in zip(batch["id"].to_pylist(), batch["row"].to_pylist(), batch["text"]):
+                if found := list(passages(text.as_py())):
+                    digest, start, end = zip(*found)
+                    columns = [np.array(digest, np.uint64).view(np.int64), *(np.full(len(found), x) for x in (doc, row))]
+                    columns += [np.array(x, np.int32) for x in (start, end)]
+                    yield pa.record_batch([pa.array(c) for c in columns], ["digest", "id", "row", "start", "end"])
+
+    row = F.xxhash64(id_col, text_col)
+    texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
+    texts = texts.select(F.col(id_col).cast("long").alias("id"), row.alias("row"), F.col(text_col).alias("text"))
+    found = texts.mapInArrow(cut, "digest long, id long, row long, start int, end int")
+    later = repeated_rows(found, ["digest"]).where("later")
+    spans = later.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+    @F.pandas_udf("text string, removed array<struct<offset:int,length:int>>")
+    def remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        left = []
+        for text, found in zip(texts, spans):
+            gone = [] if text is None else chains(text, found, min_words)
+            ends = [0, *(g["offset"] + g["length"] for g in gone)]
+            left.append(("".join(text[a:b] for a, b in zip(ends, [*(g["offset"] for g in gone), len(text)])) if gone else None, gone))
+        return pd.DataFrame(left, columns=["text", "removed"], dtype=object)
+
+    # One struct holds all given columns, so that none clashes with those added here.
+    given = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.when(F.col(id_col).isNotNull(), row).alias("row"))
+    joined = given.join(spans, "row", "left")
+    text = F.col("doc").getField(text_col)
+    done = joined.withColumn("left", remove(F.when(F.col("spans").isNotNull(), text), "spans"))
+    kept = [c for c in docs.columns if c not in ("removed", "n_removed")]
+    return done.select(
+        *(F.coalesce("left.text", text).alias(c) if c == text_col else F.col("doc").getField(c).alias(c) for c in kept),
+        F.col("left.removed").alias("removed"),
+        F.size("left.removed").alias("n_removed"),
     )

@@ -195,29 +195,55 @@ def test_repeated_lines_stay_once(docs, no_docs):
     before = {r["doc_id"]: r["text"] for r in docs.collect()}
     after = rows(repeated_lines.remove_repeated_lines(docs))
     assert len(after) == len(before) and set(after[0]) == {*docs.columns, "removed", "n_removed"}
-    key = lambda line: " ".join(line.lower().split())
-    least = repeated_lines.MIN_WORDS
-    seen, expected = set(), {None: before[None]}
-    for i in sorted(i for i in before if i is not None):
-        lines, repeated = (before[i] or "").split("\n"), set()
-        blank = [-1, *(n for n, line in enumerate(lines) if not key(line)), len(lines)]
-        for a, b in itertools.combinations(range(len(lines) + 1), 2):
-            run = tuple(map(key, lines[a:b]))
-            if all(run) and len(" ".join(run).split()) >= least:
-                whole = a - 1 in blank and b in blank
-                for k in (run, " ".join(run)) if whole else (run,):
-                    repeated |= set(range(a, b)) if k in seen else set()
-                    seen.add(k)
-        expected[i] = None if before[i] is None else "\n".join(x for n, x in enumerate(lines) if n not in repeated)
-    assert {r["doc_id"]: r["text"] for r in after} == expected
+    plain = lambda text: " ".join((text or "").lower().split())
     for r in after:
-        cut = [before[r["doc_id"]][offset : offset + length] for offset, length in r["removed"]]
-        assert len(cut) == r["n_removed"]
-        assert Counter(cut) == Counter((before[r["doc_id"]] or "").split("\n")) - Counter((r["text"] or "").split("\n"))
+        text, earlier = before[r["doc_id"]], [t for i, t in before.items() if None not in (i, r["doc_id"]) and i < r["doc_id"]]
+        left, end = "", 0
+        for offset, length in r["removed"]:
+            left, gone, end = left + text[end:offset], plain(text[offset : offset + length]), offset + length
+            assert len(gone.split()) >= repeated_lines.MIN_WORDS
+            assert any(gone in plain(t) for t in earlier) or plain(text[: offset + length]).count(gone[:200]) > 1
+        assert r["text"] == (text if text is None else left + text[end:]) and r["n_removed"] == len(r["removed"])
     assert sum(r["n_removed"] for r in after) > 3
     assert rows(repeated_lines.remove_repeated_lines(no_docs)) == []
 
 
+def test_passages_inside_lines_against_all_runs(spark):
+    # Made-up sentences; passages are pasted between the words of others.
+    rng = random.Random(12)
+    prose = lambda n: " ".join(sentence(rng, rng.randint(2, 14)).capitalize() + rng.choice([". ", ".\n", "! "]) for _ in range(n)).replace("\n ", "\n").strip()
+    shared = [prose(9) for _ in range(6)]
+    texts = []
+    for _ in range(80):
+        words = prose(rng.randint(1, 12)).split(" ")
+        for passage in rng.sample(shared, rng.randint(0, 2)):
+            words.insert(rng.randint(0, len(words)), passage)
+        texts.append(" ".join(words))
+    texts[40] = texts[3]
+    seen, expected = set(), []
+    for text in texts:
+        starts, words, _ = repeated_lines.pieces(text)
+        gone, mine = [], set()
+        for a, b in itertools.combinations(range(len(words) + 1), 2):
+            run = " ".join(words[a:b])
+            if len(run.split()) >= repeated_lines.RUN_WORDS:
+                gone += [{"start": starts[a], "end": starts[b]}] if run in seen else []
+                mine.add(run)
+        seen |= mine
+        expected.append([tuple(c.values()) for c in repeated_lines.chains(text, gone, repeated_lines.MIN_WORDS)])
+    df = spark.createDataFrame([(i, t, 7, "x") for i, t in enumerate(texts)], "doc_id long, text string, removed int, spans string")
+    found = repeated_lines.remove_repeated_lines(df).orderBy("doc_id").collect()
+    assert [[tuple(x) for x in r["removed"]] for r in found] == expected
+    assert all(sum(" ".join(p.split()) in " ".join(r["text"].split()) for r in found) <= 1 for p in shared)
+
+
+def test_rows_with_equal_id_and_text_keep_the_same(spark):
+    text = " ".join("Made up words number %d stand here for the test." % i for i in range(9))
+    df = spark.createDataFrame([(1, text), (1, text), (2, text), (2, "Other."), (None, text)], "doc_id long, text string")
+    found = repeated_lines.remove_repeated_lines(df).collect()
+    assert sorted(((r["doc_id"] or 0), r["text"]) for r in found) == [(0, text), (1, text), (1, text), (2, ""), (2, "Other.")]
+
+
 def test_wrapped_passages_stay_once(spark):
     rng = random.Random(8)
     words = sentence(rng, 65).split()
@@ -233,10 +259,10 @@ def test_wrapped_passages_stay_once(spark):
     found = repeated_lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert [r["text"] for r in found.orderBy("doc_id").collect()] == [
         texts[0],
-        f"{heading}\n\n\nSecond end.",
+        f"{heading}\n\nSecond end.",
         "Third start\nthird end.",
-        f"{heading}\n\n\nFourth end.",
-        f"{heading}\n\n\nFifth end.",
+        f"{heading}\n\nFourth end.",
+        f"{heading}\n\nFifth end.",
     ]
 
 
