@@ -16,9 +16,19 @@ from playerpulse.llm.storing import stored
 from playerpulse.sources.tables import table_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows without an id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number for each row in ``row``, so that rows which
+    share an id can be told apart."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
+def _texts(numbered: DataFrame) -> DataFrame:
+    return numbered.select(F.col("row").alias("doc_id"), "text")
+
+
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents without the rows whose numbers are in ``dropped``."""
+    return numbered.join(dropped.select(F.col("doc_id").alias("row")), "row", "left_anti").drop("row")
 
 
 def drop_bad_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,13 +38,15 @@ def drop_bad_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of equal texts."""
-    return _without(docs, chunk_recipes.exact_duplicates(docs).where("not kept"))
+    rows = _numbered(docs)
+    return _without(rows, chunk_recipes.exact_duplicates(_texts(rows)).where("not kept"))
 
 
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every near-duplicate component."""
-    found = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    return _without(docs, found.where("doc_id != component_id"))
+    rows = _numbered(docs)
+    found = simhash.near_duplicates(_texts(rows), shingle_words=3, max_bits=3)
+    return _without(rows, found.where("doc_id != component_id"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
