@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from playerpulse import config as C
 from playerpulse.config import Q1_2026, ReportWindow
 from playerpulse.functions.rules import in_window, money
 from playerpulse.operators import campaigns, experiments, kpis, quality, retention
-from playerpulse.sources.store import TableStore
+from playerpulse.sources.store import write_table
 from playerpulse.sources.tables import Tables
 
 CHECKS = (
@@ -62,15 +63,18 @@ def report_frames(t: Tables, w: ReportWindow = Q1_2026) -> dict[str, DataFrame]:
     }
 
 
-def run_analysis(t: Tables, store: TableStore, w: ReportWindow = Q1_2026) -> DataFrame:
-    """Run the checks, then every report, writing each result to its own
-    stored table (a rerun replaces the earlier outputs).  Checks only report:
-    the reports read the same unfiltered inputs.  Returns rows per output."""
+def run_analysis(t: Tables, folder: str, w: ReportWindow = Q1_2026) -> DataFrame:
+    """Run the checks, then every report, writing each result to its own table
+    below ``folder`` (a rerun replaces the earlier outputs).  Checks only report:
+    the reports read the same unfiltered inputs.  Results within a group do not
+    depend on each other and are written together.  Returns rows per output."""
     outputs = {**check_frames(t, w), **report_frames(t, w)}
-    for name in CHECKS + REPORTS:
-        store.write(name, outputs[name])
+    for group in (CHECKS, REPORTS):
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(lambda name: write_table(outputs[name], f"{folder}/{name}"), group))
+    spark = t.players.sparkSession
     counts = [
-        store.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output_name"), "rows")
+        spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output_name"), "rows")
         for name in CHECKS + REPORTS
     ]
     return reduce(DataFrame.unionByName, counts)

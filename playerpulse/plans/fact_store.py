@@ -1,44 +1,41 @@
 """Fact tables stored by calendar month of their business date.
 
-Sessions, payments and bonuses are written as month-partitioned stored tables,
-so a report for a window reads only the partitions of the window's months.
+A report for a window then reads only the partitions of the window's months.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.config import ReportWindow
 from playerpulse.functions.rules import month_of
 from playerpulse.schemas import BUSINESS_DATES
-from playerpulse.sources.store import TableStore
+from playerpulse.sources.store import write_table
+from playerpulse.sources.tables import conform
 
+MONTH = "business_month"
 
-def month_key(table: str):
-    """Partition expression of a fact table: first day of its business-date
-    month (null dates go to one null partition)."""
-    return month_of(BUSINESS_DATES[table])
 
-
-def write_fact_tables(store: TableStore, facts: dict[str, DataFrame]) -> None:
-    """Write each fact table, unchanged, partitioned by business month."""
+def write_fact_tables(folder: str, facts: dict[str, DataFrame]) -> None:
+    """Write each fact table, its rows unchanged, partitioned by business month.
+    Rows without a date go to one partition of their own."""
     for table, df in facts.items():
-        store.write(table, df, partition_by=month_key(table))
+        write_table(df.withColumn(MONTH, month_of(BUSINESS_DATES[table])), f"{folder}/{table}", MONTH)
 
 
-def read_window(store: TableStore, table: str, w: ReportWindow) -> DataFrame:
-    """The stored fact table limited to the partitions of the window's months."""
-    return store.read(table, keys=[m.isoformat() for m in w.months()])
+def read_window(spark: SparkSession, folder: str, table: str, w: ReportWindow) -> DataFrame:
+    """The stored rows of the window's months."""
+    return conform(spark.read.parquet(f"{folder}/{table}").where(F.col(MONTH).isin(w.months())), table)
 
 
-def partition_counts(store: TableStore, tables: list[str]) -> DataFrame:
-    """Rows per (table, month partition) of the stored fact tables."""
+def partition_counts(spark: SparkSession, folder: str, tables: list[str]) -> DataFrame:
+    """Rows per table and month partition."""
     parts = [
-        store.read(t)
-        .groupBy(month_key(t).alias("month"))
+        spark.read.parquet(f"{folder}/{t}")
+        .groupBy(F.col(MONTH).cast("date").alias("month"))
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(t).alias("table_name"), "month", "rows")
         for t in tables

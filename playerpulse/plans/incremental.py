@@ -1,238 +1,44 @@
-"""Incremental upkeep of stored tables as sessions and payments arrive.
+"""Loading arrivals day by day.
 
-Arrivals come in batches, each with an id (an ingest date for daily loads, a
-micro-batch id for streams).  A run takes every batch that has arrived and is
-not applied yet, appends them to month-partitioned landed fact tables, and then
-recomputes from the landed facts only what they touched: the players they name,
-or the months their business dates fall in.  Each write records the ids of the
-batches it applied in its commit, so a batch offered again is skipped, a run
-that catches up after a pause writes once rather than once per day, and a stop
-between any two writes is resumed by running again.
+Arrivals lie in one folder per table, with an ``ingest_date=`` folder for each
+day.  The stored table has the same partitions, so a day loaded again replaces
+itself.  A log names the days that are complete.  KPI tables are kept current
+from the same folders by the jobs in ``playerpulse.streaming``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.config import Q1_2026, ReportWindow
-from playerpulse.functions.rules import in_window, month_of, utc_date
-from playerpulse.operators import kpis
-from playerpulse.plans.fact_store import month_key, read_window
-from playerpulse.schemas import SCHEMAS
-from playerpulse.sources.store import TableStore
-from playerpulse.sources.tables import conform
-
-BATCH_COLUMN = "ingest_date"
-
-
-# -- arrival batches ---------------------------------------------------------
-def arrival_batches(spark: SparkSession, landing: str) -> list[str]:
-    """Batch ids found below ``landing``: the values of its ``ingest_date=``
-    folders, in date order."""
-    try:
-        files = spark.read.parquet(landing).inputFiles()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return []
-        raise
-    marker = f"{BATCH_COLUMN}="
-    ids = {f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f}
-    return sorted(ids)
-
-
-def read_batches(spark: SparkSession, landing: str, table: str, batch_ids: list[str]) -> DataFrame:
-    """The rows of the given arrival batches of ``table``."""
-    root = landing.rstrip("/")
-    paths = [f"{root}/{BATCH_COLUMN}={b}" for b in batch_ids]
-    return conform(spark.read.option("basePath", root).parquet(*paths), table)
-
-
-def append_batches(
-    spark: SparkSession,
-    landing: str,
-    store: TableStore,
-    table: str = "payment_txns",
-    max_batches: int | None = None,
-) -> int:
-    """Append the arrival batches below ``landing`` that ``store`` does not
-    hold yet to the stored ``table``, as one commit.  Returns the number of
-    batches appended; ``max_batches`` takes only the earliest pending ones,
-    as when a run is stopped part way through the backlog."""
-    done = store.batches(table)
-    pending = [b for b in arrival_batches(spark, landing) if b not in done][:max_batches]
-    if not pending:
-        return 0
-    store.write(table, read_batches(spark, landing, table, pending), mode="append", batch_id=pending)
-    return len(pending)
-
-
-def load_log(store: TableStore, table: str = "payment_txns") -> DataFrame:
-    """Rows stored per UTC ingest date."""
-    return (
-        store.read(table)
-        .groupBy(utc_date(F.col("ingested_at")).alias("ingest_date"))
-        .agg(F.count(F.lit(1)).alias("rows_loaded"))
-        .orderBy("ingest_date")
-    )
-
-
-# -- landed facts ------------------------------------------------------------
-def land(store: TableStore, batch_id: str | list[str], facts: dict[str, DataFrame]) -> None:
-    """Append a batch of fact rows to the month-partitioned landed tables."""
-    for table, df in facts.items():
-        store.write(f"landed_{table}", df, mode="append", partition_by=month_key(table), batch_id=batch_id)
-
-
-def _ensure_landed(store: TableStore, spark: SparkSession, tables: Iterable[str]) -> None:
-    for table in tables:
-        if not store.exists(f"landed_{table}"):
-            empty = spark.createDataFrame([], SCHEMAS[table])
-            store.write(f"landed_{table}", empty, partition_by=month_key(table), batch_id="initial")
+from playerpulse.sources.store import read_if_written, replace_partitions
 
+DAY = "ingest_date"
 
-def _applied(store: TableStore, table: str, batch_id: str | list[str]) -> bool:
-    ids = {batch_id} if isinstance(batch_id, str) else set(batch_id)
-    return ids <= store.batches(table)
 
+def append_arrivals(spark: SparkSession, landing: str, folder: str, table: str = "payment_txns", max_days: int | None = None) -> int:
+    """Load the days below ``landing`` that ``folder`` does not hold yet, and
+    return their number.
 
-def player_bucket(buckets: int):
-    """Hash bucket of a player, the partition key of stored player tables."""
-    return F.pmod(F.xxhash64("player_id"), F.lit(buckets))
-
-
-class PlayerKpiUpkeep:
-    """Keeps a stored player KPI table current as batches arrive.
-
-    The table is partitioned into hash buckets of ``player_id``; a batch
-    rewrites only the buckets of the players it touched, and within them only
-    the touched players' rows change.
+    The log is written after the rows.  After a stop between the two, the next run
+    loads the same days again in place of what is there.  ``max_days`` takes
+    only the earliest ones, as when a run is stopped part way.
     """
-
-    TABLE = "player_kpis"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        store: TableStore,
-        players: DataFrame,
-        bonuses: DataFrame,
-        w: ReportWindow = Q1_2026,
-        buckets: int = 16,
-    ):
-        self.spark, self.store, self.players, self.bonuses, self.w = spark, store, players, bonuses, w
-        self.buckets = buckets
-        _ensure_landed(store, spark, ("play_sessions", "payment_txns"))
-        if not store.exists(self.TABLE):
-            empty_s = spark.createDataFrame([], SCHEMAS["play_sessions"])
-            empty_p = spark.createDataFrame([], SCHEMAS["payment_txns"])
-            start = kpis.player_kpis(players, empty_s, empty_p, bonuses, w)
-            store.write(self.TABLE, start, partition_by=player_bucket(buckets), batch_id="initial")
-
-    def apply(self, batch_id: str | list[str], sessions: DataFrame, payments: DataFrame) -> bool:
-        """Apply the rows of one or more batches; False when they were applied
-        before."""
-        if _applied(self.store, self.TABLE, batch_id):
-            return False
-        land(self.store, batch_id, {"play_sessions": sessions, "payment_txns": payments})
-        touched = (
-            sessions.select("player_id")
-            .unionByName(payments.select("player_id"))
-            .where(F.col("player_id").isNotNull())
-            .distinct()
-        )
-        bucket_rows = touched.select(player_bucket(self.buckets).alias("b")).distinct().collect()
-        keys = [str(r["b"]) for r in bucket_rows]
-        if not keys:
-            self.store.write(self.TABLE, self.store.read(self.TABLE, keys=[]), mode="replace_partitions",
-                             partition_by=player_bucket(self.buckets), batch_id=batch_id)
-            return True
-        sess = read_window(self.store, "landed_play_sessions", self.w).join(touched, "player_id", "left_semi")
-        pay = read_window(self.store, "landed_payment_txns", self.w).join(touched, "player_id", "left_semi")
-        fresh = kpis.player_kpis(
-            self.players.join(touched, "player_id", "left_semi"),
-            sess,
-            pay,
-            self.bonuses.join(touched, "player_id", "left_semi"),
-            self.w,
-        )
-        kept = self.store.read(self.TABLE, keys=keys).join(touched, "player_id", "left_anti")
-        self.store.write(
-            self.TABLE,
-            kept.unionByName(fresh),
-            mode="replace_partitions",
-            partition_by=player_bucket(self.buckets),
-            batch_id=batch_id,
-        )
-        return True
-
-    def result(self) -> DataFrame:
-        return self.store.read(self.TABLE)
-
-
-class MonthlyKpiUpkeep:
-    """Keeps a stored monthly KPI table current as batches arrive; a batch
-    rewrites only the months its business dates fall in."""
-
-    TABLE = "monthly_kpis"
-
-    def __init__(self, spark: SparkSession, store: TableStore, bonuses: DataFrame, w: ReportWindow = Q1_2026):
-        self.spark, self.store, self.bonuses, self.w = spark, store, bonuses, w
-        _ensure_landed(store, spark, ("play_sessions", "payment_txns"))
-        if not store.exists(self.TABLE):
-            empty_s = spark.createDataFrame([], SCHEMAS["play_sessions"])
-            empty_p = spark.createDataFrame([], SCHEMAS["payment_txns"])
-            start = kpis.monthly_kpis(empty_s, empty_p, bonuses, w)
-            store.write(self.TABLE, start, partition_by="month", batch_id="initial")
-
-    def apply(self, batch_id: str | list[str], sessions: DataFrame, payments: DataFrame) -> bool:
-        if _applied(self.store, self.TABLE, batch_id):
-            return False
-        land(self.store, batch_id, {"play_sessions": sessions, "payment_txns": payments})
-        months = (
-            sessions.where(in_window("activity_date", self.w))
-            .select(month_of("activity_date").alias("m"))
-            .unionByName(
-                payments.where(in_window("transaction_date", self.w)).select(month_of("transaction_date").alias("m"))
-            )
-            .distinct()
-            .collect()
-        )
-        keys = sorted(r["m"].isoformat() for r in months)
-        sess = self.store.read("landed_play_sessions", keys=keys)
-        pay = self.store.read("landed_payment_txns", keys=keys)
-        fresh = kpis.monthly_kpis(sess, pay, self.bonuses, self.w).where(
-            F.col("month").isin([r["m"] for r in months]) if keys else F.lit(False)
-        )
-        self.store.write(self.TABLE, fresh, mode="replace_partitions", partition_by="month", batch_id=batch_id)
-        return True
-
-    def result(self) -> DataFrame:
-        return self.store.read(self.TABLE).orderBy("month")
-
-
-def apply_arrivals(spark: SparkSession, landing: dict[str, str], upkeep, max_batches: int | None = None) -> int:
-    """Apply every arrival batch of sessions and payments not applied yet to
-    ``upkeep``, together.  ``landing`` maps ``play_sessions`` and
-    ``payment_txns`` to their arrival folders.  Returns the number of batches
-    applied; ``max_batches`` takes only the earliest pending ones."""
-    tables = ("play_sessions", "payment_txns")
-    present = {t: set(arrival_batches(spark, landing[t])) for t in tables}
-    done = upkeep.store.batches(upkeep.TABLE)
-    pending = sorted((present["play_sessions"] | present["payment_txns"]) - done)[:max_batches]
-    if not pending:
+    arrived = read_if_written(spark, landing)
+    if arrived is None:
         return 0
-    # Batches that an interrupted run landed but did not finish are applied on
-    # their own first: they were landed as one group and must stay one, or the
-    # facts landed with them would be landed again.
-    landed = set().union(*(upkeep.store.batches(f"landed_{t}") for t in tables))
-    for group in ([b for b in pending if b in landed], [b for b in pending if b not in landed]):
-        if group:
-            frames = []
-            for t in tables:
-                ids = [b for b in group if b in present[t]]
-                frames.append(read_batches(spark, landing[t], t, ids) if ids else spark.createDataFrame([], SCHEMAS[t]))
-            upkeep.apply(group, *frames)
-    return len(pending)
+    log = read_if_written(spark, f"{folder}/{table}_log")
+    days = arrived.select(DAY).distinct()
+    pending = days if log is None else days.join(log, DAY, "left_anti")
+    # One value for each calendar day that is not loaded yet.
+    chosen = sorted(r[0] for r in pending.collect())[:max_days]
+    if chosen:
+        replace_partitions(arrived.where(F.col(DAY).isin(chosen)), f"{folder}/{table}", DAY)
+        stored = spark.read.parquet(f"{folder}/{table}").where(F.col(DAY).isin(chosen))
+        replace_partitions(stored.groupBy(DAY).agg(F.count("*").alias("rows_loaded")), f"{folder}/{table}_log", DAY)
+    return len(chosen)
+
+
+def load_log(spark: SparkSession, folder: str, table: str = "payment_txns") -> DataFrame:
+    """Rows loaded per day of arrival."""
+    return spark.read.parquet(f"{folder}/{table}_log").select(F.col(DAY).cast("date").alias(DAY), "rows_loaded").orderBy(DAY)

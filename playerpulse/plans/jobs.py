@@ -15,22 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from playerpulse.config import Q1_2026, Q4_2025
 from playerpulse.operators import approx, campaigns, experiments, kpis, payments, quality, retention, rollups
 from playerpulse.session import run_dir, shared_dir
-from playerpulse.sources.store import TableStore
+from playerpulse.sources.store import write_table
 from playerpulse.sources.tables import read_tables
 
 
-def store_for(spark: SparkSession, job: str) -> TableStore:
-    """The stored tables of ``job``; running it again replaces them."""
-    return TableStore(spark, f"{shared_dir(spark)}/playerpulse/tables/{job}")
+def table_path(spark: SparkSession, job: str, table: str) -> str:
+    """Where ``job`` stores ``table``; running the job again replaces it."""
+    return f"{shared_dir(spark)}/playerpulse/tables/{job}/{table}"
+
+
+def _stored(df: DataFrame, job: str, table: str) -> DataFrame:
+    path = table_path(df.sparkSession, job, table)
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
 
 
 # -- player tables -----------------------------------------------------------
 def player_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the Q1 2026 player KPI table and return it."""
     t = read_tables(spark, folder)
-    store = store_for(spark, "player_kpis")
-    store.write("player_kpis", kpis.player_kpis(t.players, t.sessions, t.payments, t.bonuses, Q1_2026))
-    return store.read("player_kpis")
+    return _stored(kpis.player_kpis(t.players, t.sessions, t.payments, t.bonuses, Q1_2026), "player_kpis", "player_kpis")
 
 
 def player_kpis_q4_2025_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,18 +191,14 @@ def load_transactions_quarantine_job(spark: SparkSession, folder: str) -> DataFr
     reason, to a quarantine table; return the quarantine table."""
     t = read_tables(spark, folder)
     valid, rejected = payments.split_payments(t.payments)
-    store = store_for(spark, "load_transactions_quarantine")
-    store.write("payment_txns_clean", valid)
-    store.write("payment_txns_quarantine", rejected)
-    return store.read("payment_txns_quarantine")
+    _stored(valid, "load_transactions_quarantine", "payment_txns_clean")
+    return _stored(rejected, "load_transactions_quarantine", "payment_txns_quarantine")
 
 
 def dedupe_transactions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the de-duplicated payments table and return it."""
     t = read_tables(spark, folder)
-    store = store_for(spark, "dedupe_transactions")
-    store.write("payment_txns_dedup", payments.dedupe_transactions(t.payments))
-    return store.read("payment_txns_dedup")
+    return _stored(payments.dedupe_transactions(t.payments), "dedupe_transactions", "payment_txns_dedup")
 
 
 # -- experiments -------------------------------------------------------------
@@ -290,14 +290,11 @@ def dq_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     one offender count per check from the stored tables."""
     t = read_tables(spark, folder)
     offenders = quality.source_check_offenders(t.payments, t.sessions, t.players, t.bonuses, t.campaigns)
-    store = store_for(spark, "dq_summary")
     # The six writes are independent Spark jobs; submitting them together lets
     # the scheduler fill the cluster while the small ones finish.
     with ThreadPoolExecutor(max_workers=len(offenders)) as pool:
-        done = [pool.submit(store.write, f"dq_{name}", df) for name, df in offenders.items()]
-        for f in done:
-            f.result()
-    return quality.dq_summary({name: store.read(f"dq_{name}") for name in offenders})
+        stored = dict(zip(offenders, pool.map(lambda name: _stored(offenders[name], "dq_summary", f"dq_{name}"), offenders)))
+    return quality.dq_summary(stored)
 
 
 # -- stored tables and end-to-end runs ---------------------------------------
@@ -307,17 +304,17 @@ def partitioned_fact_store_job(spark: SparkSession, folder: str) -> DataFrame:
     from playerpulse.plans.fact_store import partition_counts, write_fact_tables
 
     t = read_tables(spark, folder)
-    store = store_for(spark, "partitioned_fact_store")
+    folder = table_path(spark, "partitioned_fact_store", "facts")
     facts = {"play_sessions": t.sessions, "payment_txns": t.payments, "bonuses": t.bonuses}
-    write_fact_tables(store, facts)
-    return partition_counts(store, list(facts))
+    write_fact_tables(folder, facts)
+    return partition_counts(spark, folder, list(facts))
 
 
 def analysis_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run checks and then every report, each written to its own table."""
     from playerpulse.plans.analysis import run_analysis
 
-    return run_analysis(read_tables(spark, folder), store_for(spark, "analysis_run"))
+    return run_analysis(read_tables(spark, folder), table_path(spark, "analysis_run", "outputs"))
 
 
 def kpi_consistency_checks_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playerpulse.schemas import SCHEMAS
-from playerpulse.sources.store import TableStore
+from playerpulse.session import run_dir
+from playerpulse.sources.store import write_table
+from playerpulse.sources.tables import conform
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Money text: optional sign, up to ten integer digits, up to two decimals.
@@ -87,25 +89,25 @@ def _check(typed: DataFrame, table: str) -> None:
         raise MalformedSourceError(f"{table}: fields that are not of their declared type: {problems}")
 
 
-def load_source_files(spark: SparkSession, files: dict[str, str], store: TableStore) -> DataFrame:
-    """Load each table's delivered files (``files`` maps table name to path)
-    into ``store``, replacing earlier loads, and report the rows stored.
+def load_source_files(spark: SparkSession, files: dict[str, str], folder: str) -> DataFrame:
+    """Load each table's delivered files (``files`` maps table name to path) into
+    typed tables below ``folder``, in place of earlier loads, and report the rows
+    stored.
 
-    Each table is parsed once, into a new data folder that still carries one
-    validation flag per column.  Only when every table is free of unreadable
-    fields are the folders published, so a malformed file leaves all stored
-    tables as they were.
+    Files are parsed once, into a new folder that still has a validation flag for
+    each column.  Tables are replaced only when none has an unreadable field,
+    so a malformed file leaves all of them as they were.
     """
-    staged = {}
+    parsed = {}
     for table, path in files.items():
-        data_dir = store.new_data_dir(table)
-        read_source_csv(spark, path, table).write.parquet(data_dir)
-        _check(spark.read.parquet(data_dir), table)
-        staged[table] = data_dir
-    for table, data_dir in staged.items():
-        store.commit_dir(table, data_dir, SCHEMAS[table])
+        staged = run_dir(spark, f"parsed-{table}")
+        read_source_csv(spark, path, table).write.parquet(staged)
+        parsed[table] = spark.read.parquet(staged)
+        _check(parsed[table], table)
+    for table, typed in parsed.items():
+        write_table(conform(typed, table), f"{folder}/{table}.parquet")
     counts = [
-        store.read(table)
+        spark.read.parquet(f"{folder}/{table}.parquet")
         .agg(F.count(F.lit(1)).alias("rows_loaded"))
         .select(F.lit(table).alias("table_name"), "rows_loaded")
         for table in files

@@ -1,213 +1,32 @@
-"""Stored tables with atomic, versioned commits.
+"""Stored tables: a folder of Parquet files for each, written by Spark's own writers.
 
-A ``TableStore`` is a folder of named tables.  Every write puts its rows in a
-new data folder and then records a commit listing the folders that make up the
-table.  Readers follow the latest commit, so a reader never sees half of a
-write, a write that dies before its commit leaves the table as it was, and
-replacing a table or some of its partitions never deletes earlier files.
-Commits also carry the ids of the batches they applied, which makes batch and
-micro-batch loads idempotent: a batch already recorded is skipped.
-
-Partitioned tables keep one data folder per partition value; replacing a set of
-partitions writes only those and keeps references to the others.
+A table is replaced as a whole, or only in the partitions that new rows fall
+into.  Writing the same rows again gives the same table, so a job that was stopped
+half way is repaired by running it again.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from dataclasses import dataclass, field
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("schema", T.StringType()),
-        T.StructField("partition_col", T.StringType()),
-        T.StructField(
-            "parts",
-            T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("path", T.StringType())])),
-        ),
-        T.StructField("batches", T.ArrayType(T.StringType())),
-    ]
-)
-
-_NULL_KEY = "__null__"
-_PART = "_part"
-
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
-@dataclass
-class Commit:
-    seq: int
-    schema: T.StructType
-    partition_col: str | None
-    parts: list[tuple[str | None, str]] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
 
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Store ``df`` at ``path`` in place of what an earlier run stored there."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
 
-class TableStore:
-    """Named tables below ``root`` (a folder every executor can reach)."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        # Latest commit per table as written or read by this process.  One
-        # process writes a table at a time.
-        self._latest: dict[str, Commit] = {}
+def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+    """Store ``df`` at ``path``, replacing the partitions it has rows for; others stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
 
-    # -- commits -----------------------------------------------------------
-    def _table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
 
-    def latest(self, name: str) -> Commit | None:
-        """The table's latest commit, or None if it was never written."""
-        if name in self._latest:
-            return self._latest[name]
-        c = self._read_latest(name)
-        if c is not None:
-            self._latest[name] = c
-        return c
-
-    def _read_latest(self, name: str) -> Commit | None:
-        glob = f"{self._table_dir(name)}/_commits/*"
-        try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(glob).orderBy(F.col("seq").desc()).limit(1).collect()
-        except Exception as err:  # no commit folder yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        if not rows:
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been stored there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
-        r = rows[0]
-        return Commit(
-            seq=r["seq"],
-            schema=T.StructType.fromJson(json.loads(r["schema"])),
-            partition_col=r["partition_col"],
-            parts=[(None if p["key"] == _NULL_KEY else p["key"], p["path"]) for p in (r["parts"] or [])],
-            batches=list(r["batches"] or []),
-        )
-
-    def _commit(self, name: str, c: Commit) -> None:
-        row = (
-            c.seq,
-            c.schema.json(),
-            c.partition_col,
-            [(_NULL_KEY if k is None else k, p) for k, p in c.parts],
-            c.batches,
-        )
-        # Each attempt has a folder of its own, so that one left half made by a
-        # stop is passed over by readers and does not block later writes.
-        path = f"{self._table_dir(name)}/_commits/{c.seq:012d}-{uuid.uuid4().hex}"
-        self.spark.createDataFrame([row], _COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(path)
-        self._latest[name] = c
-
-    # -- reading -----------------------------------------------------------
-    def exists(self, name: str) -> bool:
-        return self.latest(name) is not None
-
-    def batches(self, name: str) -> set[str]:
-        """Ids of the batches applied to the table so far."""
-        c = self.latest(name)
-        return set(c.batches) if c else set()
-
-    def partitions(self, name: str) -> list[str | None]:
-        c = self.latest(name)
-        return [k for k, _ in c.parts] if c else []
-
-    def read(self, name: str, keys: list[str | None] | None = None) -> DataFrame:
-        """The table as of its latest commit; ``keys`` limits a partitioned
-        table to those partition values (as strings, None for null)."""
-        c = self.latest(name)
-        if c is None:
-            raise FileNotFoundError(f"table {name} has not been written")
-        paths = [p for k, p in c.parts if keys is None or k in keys]
-        if not paths:
-            return self.spark.createDataFrame([], c.schema)
-        return self.spark.read.schema(c.schema).parquet(*paths)
-
-    # -- writing -----------------------------------------------------------
-    def write(
-        self,
-        name: str,
-        df: DataFrame,
-        mode: str = "replace",
-        partition_by: str | Column | None = None,
-        batch_id: str | list[str] | None = None,
-    ) -> bool:
-        """Write ``df`` as table ``name`` and commit it.
-
-        ``mode`` is ``replace`` (the new rows are the whole table), ``append``
-        (added to the current rows) or ``replace_partitions`` (partitions
-        present in ``df`` replace the stored ones, others stay).
-        ``partition_by`` is a column name or expression whose value picks the
-        partition; it is not added to the stored rows.  ``batch_id`` is one
-        id or a list of the ids the rows carry; when all of them are already
-        committed nothing is written and False is returned.
-        """
-        prev = self.latest(name)
-        ids = [] if batch_id is None else [batch_id] if isinstance(batch_id, str) else list(batch_id)
-        if ids and prev is not None and set(ids) <= set(prev.batches):
-            return False
-        data_dir = f"{self._table_dir(name)}/data/{uuid.uuid4().hex}"
-        if partition_by is None and prev is not None and prev.partition_col:
-            raise ValueError(f"table {name} is partitioned; pass partition_by")
-        part_col = None if partition_by is None else str(partition_by)
-        if partition_by is not None:
-            key = F.col(partition_by) if isinstance(partition_by, str) else partition_by
-            keyed = df.withColumn(_PART, F.coalesce(key.cast("string"), F.lit(_NULL_KEY)))
-            keyed.write.partitionBy(_PART).parquet(data_dir)
-            new_parts = self._listed_partitions(data_dir)
-        else:
-            df.write.parquet(data_dir)
-            new_parts = [(None, data_dir)]
-        old_parts = prev.parts if prev else []
-        if mode == "replace":
-            parts = new_parts
-        elif mode == "append":
-            parts = old_parts + new_parts
-        elif mode == "replace_partitions":
-            touched = {k for k, _ in new_parts}
-            parts = [(k, p) for k, p in old_parts if k not in touched] + new_parts
-        else:
-            raise ValueError(f"unknown mode {mode}")
-        batches = (prev.batches if prev else []) + ids
-        self._commit(name, Commit((prev.seq + 1) if prev else 1, df.schema, part_col, parts, batches))
-        return True
-
-    def new_data_dir(self, name: str) -> str:
-        """A fresh folder for rows that ``commit_dir`` will later publish."""
-        return f"{self._table_dir(name)}/data/{uuid.uuid4().hex}"
-
-    def commit_dir(self, name: str, data_dir: str, schema: T.StructType) -> None:
-        """Publish an unpartitioned folder written below ``new_data_dir`` as
-        the whole table.  Only the columns of ``schema`` are read back, so the
-        folder may carry extra columns, such as validation flags."""
-        prev = self.latest(name)
-        seq = (prev.seq + 1) if prev else 1
-        self._commit(name, Commit(seq, schema, None, [(None, data_dir)], prev.batches if prev else []))
-
-    def _listed_partitions(self, data_dir: str) -> list[tuple[str | None, str]]:
-        """Partition folders written below ``data_dir``, keyed by their value.
-
-        Folder names are taken as written, so escaping of special characters
-        round-trips; the value itself is only used to match partitions.
-        """
-        try:
-            files = self.spark.read.parquet(data_dir).inputFiles()
-        except Exception as err:  # nothing written: an empty input
-            if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
-                return []
-            raise
-        out = {}
-        marker = f"/{_PART}="
-        for f in files:
-            head, _, _ = f.rpartition("/")
-            value = head[head.rindex(marker) + len(marker):]
-            from urllib.parse import unquote
-
-            key = unquote(value)
-            out[None if key == _NULL_KEY else key] = head
-        return sorted(out.items(), key=lambda kv: (kv[0] is None, kv[0] or ""))
+        raise

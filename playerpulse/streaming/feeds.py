@@ -1,12 +1,8 @@
 """Arriving sessions and payments as Structured Streaming sources, and the
 small pieces every stream job shares.
 
-A feed is a folder of Parquet files that grows as data arrives; the file
-source reads new files in modification-time order, so rows are seen in
-arrival order.  Sessions and payments can be read as one stream: their rows
-are put side by side in one wide row shape with a ``feed`` column naming the
-table, so a single query (one checkpoint, one micro-batch numbering) sees both
-feeds interleaved as they arrive.
+A feed is a folder of Parquet files that grows as data arrives; the file source
+reads new files in modification-time order, so rows are seen in arrival order.
 """
 
 from __future__ import annotations
@@ -19,13 +15,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from playerpulse.schemas import SCHEMAS
-from playerpulse.sources.store import TableStore
+from playerpulse.sources.store import replace_partitions
 from playerpulse.sources.tables import conform
 
-FEED = "feed"
-FACT_TABLES = ("play_sessions", "payment_txns")
-
-
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
     """A stream of the rows of ``table`` landing below ``folder``.
 
@@ -39,19 +31,6 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_trigger: i
     return conform(stream, table)
 
 
-def read_fact_feeds(spark: SparkSession, folders: dict[str, str], files_per_trigger: int = 1) -> DataFrame:
-    """Sessions and payments as one stream, tagged by ``feed``."""
-    tagged = [
-        read_feed(spark, folders[t], t, files_per_trigger).withColumn(FEED, F.lit(t)) for t in FACT_TABLES
-    ]
-    return tagged[0].unionByName(tagged[1], allowMissingColumns=True)
-
-
-def split_feeds(batch: DataFrame) -> dict[str, DataFrame]:
-    """The rows of each fact table in a micro-batch of ``read_fact_feeds``."""
-    return {t: conform(batch.where(F.col(FEED) == t), t) for t in FACT_TABLES}
-
-
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a stream over everything that has arrived, then stop.
 
@@ -65,53 +44,38 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def for_each_batch(handler: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap ``handler(batch, batch_key)`` for ``foreachBatch``.
-
-    The micro-batch is cached while the handler reads it more than once, and
-    its number becomes the string key the table store records, so a batch
-    replayed after a failure is recognised and skipped.
-    """
+def cached(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``handler`` for ``foreachBatch`` with a micro-batch that is computed once,
+    however often it is read."""
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            handler(batch, f"mb{batch_id:012d}")
+            handler(batch, number)
         finally:
             batch.unpersist()
 
     return run
 
 
-class LatestByKey:
-    """A stored table kept current by upserts: each micro-batch appends the
-    new values of the keys it changed, tagged with the batch key, and readers
-    take the newest row of every key.  ``compact_every`` appends are folded
-    into one replacement so the log stays small."""
-
-    VERSION = "_version"
-
-    def __init__(self, store: TableStore, name: str, keys: list[str], compact_every: int = 50):
-        self.store, self.name, self.keys, self.compact_every = store, name, keys, compact_every
-
-    def upsert(self, rows: DataFrame, batch_key: str) -> None:
-        tagged = rows.withColumn(self.VERSION, F.lit(batch_key))
-        if not self.store.exists(self.name):
-            self.store.write(self.name, tagged, batch_id=batch_key)
-            return
-        applied = self.store.batches(self.name)
-        if batch_key in applied:
-            return
-        if len(applied) % self.compact_every == 0:
-            merged = self._latest(self.store.read(self.name).unionByName(tagged))
-            self.store.write(self.name, merged, mode="replace", batch_id=batch_key)
-        else:
-            self.store.write(self.name, tagged, mode="append", batch_id=batch_key)
-
-    def _latest(self, log: DataFrame) -> DataFrame:
-        values = [c for c in log.columns if c not in self.keys and c != self.VERSION]
-        newest = F.max_by(F.struct(*values, self.VERSION), self.VERSION)
-        return log.groupBy(*self.keys).agg(newest.alias("_row")).select(*self.keys, "_row.*")
-
-    def current(self) -> DataFrame:
-        return self._latest(self.store.read(self.name)).drop(self.VERSION)
+class ChangeLog:
+    """A table of the latest row for each key, kept by adding changed rows.
+
+    The rows of a micro-batch are a partition of their own, so that a batch
+    repeated after a stop replaces itself, and adding rows costs no more the
+    longer the stream runs.
+    """
+
+    BATCH = "batch"
+
+    def __init__(self, path: str, keys: list[str]):
+        self.path, self.keys = path, keys
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        replace_partitions(rows.withColumn(self.BATCH, F.lit(number)), self.path, self.BATCH)
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        log = spark.read.parquet(self.path)
+        columns = [c for c in log.columns if c != self.BATCH]
+        newest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), self.BATCH).alias("row"))
+        return newest.select("row.*")

@@ -1,11 +1,13 @@
 """Stream jobs over arriving sessions and payments.
 
-Each job reads its feeds with Structured Streaming, keeps its progress (and
-any aggregation state) in a checkpoint folder, and writes to tables in a
-``TableStore`` through ``foreachBatch``, keyed by micro-batch number so a
-batch replayed after a failure is applied once.  Running a job again with the
-same checkpoint and store continues where the last run stopped; each job
-returns its output table as a lazy DataFrame.
+Each job reads its feeds with Structured Streaming, keeps its progress and state
+in a checkpoint folder, and writes plain tables below ``folder``.  A micro-batch
+repeated after a stop writes the same rows in the same place.  Running a job again
+with the same checkpoint continues where the last run stopped.
+
+State holds totals for each player, month, day or hour, and the keys that must
+count once.  Batches add to it, so their cost doesn't grow with history, and no
+row is dropped for being late.
 
 All of them run with ``availableNow`` triggers (consume what has arrived, then
 stop), which is how a scheduled streaming job runs; the same writers work
@@ -14,22 +16,20 @@ unchanged with a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playerpulse import config as C
 from playerpulse.config import NORMAL, Q1_2026, ReportWindow
-from playerpulse.functions.rules import money, month_of, outside_window, ratio2, utc_midnight_micros
+from playerpulse.functions.rules import in_window, money, month_of, outside_window, ratio2, utc_midnight_micros, zero_money
+from playerpulse.operators import kpis
 from playerpulse.operators.payments import RECORD_COLUMNS
-from playerpulse.plans.incremental import MonthlyKpiUpkeep, PlayerKpiUpkeep, player_bucket
-from playerpulse.sources.store import TableStore
-from playerpulse.streaming.feeds import (
-    LatestByKey,
-    for_each_batch,
-    read_fact_feeds,
-    read_feed,
-    run_available,
-    split_feeds,
-)
+from playerpulse.operators.rollups import bonus_rollup, bonuses_in_window, redeemed_cost, valid_payments
+from playerpulse.sources.store import read_if_written, replace_partitions, write_table
+from playerpulse.streaming.feeds import ChangeLog, cached, read_feed, run_available
 
 # Arrival files per micro-batch.  Bigger batches amortise the fixed cost of a
 # batch (commit files, small joins); on a cluster this is sized so a batch is
@@ -41,148 +41,206 @@ GGR_LATENESS_DAYS = 3
 # Hours after the start of its business date after which the feed monitor
 # calls a row late.
 FEED_LATE_HOURS = 48
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 # -- KPI tables kept current from both feeds ---------------------------------
+def _side_by_side(parts: list[tuple[DataFrame, dict[str, Column]]], key: str, totals: dict[str, Callable]) -> DataFrame:
+    """Rows of several streams added up by ``key``.  Each part names the totals it
+    adds to; it leaves the others alone."""
+    rows = [df.select(key, *(given.get(name, F.lit(None)).alias(name) for name in totals)) for df, given in parts]
+    return reduce(DataFrame.unionByName, rows).groupBy(key).agg(*(add(name).alias(name) for name, add in totals.items()))
+
+
+def _count(name: str) -> Column:
+    return F.sum(name).cast("bigint")
+
+
+def _money(name: str) -> Column:
+    return money(F.sum(name))
+
+
+def player_totals(sessions: DataFrame, payments: DataFrame, w: ReportWindow) -> DataFrame:
+    """The session and cash-flow columns of the player KPI table, for players who
+    have any.  Works on streams and tables."""
+    played = sessions.where(in_window("activity_date", w) & F.col("player_id").isNotNull())
+    paid, one = valid_payments(payments, w), F.lit(1)
+    is_deposit, is_withdrawal = (F.col("transaction_type") == kind for kind in (C.DEPOSIT, C.WITHDRAWAL))
+    amounts = {
+        "first_activity_date": F.col("activity_date"),
+        "last_activity_date": F.col("activity_date"),
+        "total_session_minutes": F.col("session_minutes"),
+        "total_stakes": F.col("stake_amount"),
+        "total_winnings": F.col("win_amount"),
+        "ggr": F.col("stake_amount") - F.col("win_amount"),
+    }
+    cash = {
+        "deposit_volume": F.when(is_deposit, F.col("amount")),
+        "withdrawal_volume": F.when(is_withdrawal, F.col("amount")),
+        "deposit_count": F.when(is_deposit, one),
+        "withdrawal_count": F.when(is_withdrawal, one),
+    }
+    parts = [
+        (played.dropDuplicates(["player_id", "session_id"]), {"total_sessions": one}),
+        (played.dropDuplicates(["player_id", "activity_date"]), {"active_days": one}),
+        (played, amounts),
+        (paid, cash),
+    ]
+    totals = {"total_sessions": _count, "active_days": _count, "first_activity_date": F.min, "last_activity_date": F.max}
+    totals |= {"total_session_minutes": _count, "total_stakes": _money, "total_winnings": _money, "ggr": _money}
+    totals |= {"deposit_volume": _money, "withdrawal_volume": _money, "deposit_count": _count, "withdrawal_count": _count}
+    return _side_by_side(parts, "player_id", totals)
+
+
 def stream_player_kpis(
     spark: SparkSession,
     feeds: dict[str, str],
     players: DataFrame,
     bonuses: DataFrame,
-    store: TableStore,
+    folder: str,
     checkpoint: str,
     w: ReportWindow = Q1_2026,
     files_per_trigger: int = FILES_PER_TRIGGER,
+    on_change: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Keep the per-player KPI table current as sessions and payments arrive.
 
-    Each micro-batch lands its rows in the month-partitioned fact tables and
-    rewrites the hash buckets of the players it touched, so no row is ever
-    dropped for being late and flags reflect everything seen so far.
+    The checkpoint holds totals for each player.  A micro-batch writes the new KPI
+    rows of the players it has rows of; ``on_change`` gets them as well, with the
+    number of the batch.  The table starts with all players, from batch -1.
     """
-    upkeep = PlayerKpiUpkeep(spark, store, players, bonuses, w)
+    table = ChangeLog(f"{folder}/player_kpis", ["player_id"])
+    costs = bonus_rollup(bonuses, w).where(F.col("player_id").isNotNull())
+    known = players.select(*kpis.PLAYER_COLUMNS).join(costs, "player_id", "left")
+    sessions, payments = (read_feed(spark, feeds[t], t, files_per_trigger) for t in ("play_sessions", "payment_txns"))
+    totals = player_totals(sessions, payments, w)
+    if read_if_written(spark, f"{table.path}/{table.BATCH}=-1") is None:
+        nothing = spark.createDataFrame([], totals.schema)
+        table.add(kpis.finish_player_kpis(known.join(nothing, "player_id", "left"), w), -1)
 
-    def apply(batch: DataFrame, key: str) -> None:
-        facts = split_feeds(batch)
-        upkeep.apply(key, facts["play_sessions"], facts["payment_txns"])
+    def upsert(batch: DataFrame, number: int) -> None:
+        changed = kpis.finish_player_kpis(known.join(batch, "player_id"), w)
+        table.add(changed, number)
+        if on_change:
+            on_change(changed, number)
 
-    stream = read_fact_feeds(spark, feeds, files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
-    return upkeep.result()
+    run_available(totals.writeStream.outputMode("update").foreachBatch(cached(upsert)), checkpoint)
+    return table.latest(spark)
 
 
-def stream_monthly_kpis(
+def stream_abuse_alerts(
     spark: SparkSession,
     feeds: dict[str, str],
+    players: DataFrame,
     bonuses: DataFrame,
-    store: TableStore,
+    folder: str,
     checkpoint: str,
     w: ReportWindow = Q1_2026,
     files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Keep the monthly KPI table current; a late row updates the month of
-    its own business date, however late it is."""
-    upkeep = MonthlyKpiUpkeep(spark, store, bonuses, w)
-
-    def apply(batch: DataFrame, key: str) -> None:
-        facts = split_feeds(batch)
-        upkeep.apply(key, facts["play_sessions"], facts["payment_txns"])
-
-    stream = read_fact_feeds(spark, feeds, files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
-    return upkeep.result()
-
+    """Track bonus-abuse flags as data arrives.
 
-def batch_players(facts: dict[str, DataFrame]) -> DataFrame:
-    """Ids of the players that sessions or payments of a batch name."""
-    named = facts["play_sessions"].select("player_id").unionByName(facts["payment_txns"].select("player_id"))
-    return named.where(F.col("player_id").isNotNull()).distinct()
+    The player KPI table is kept current as in ``stream_player_kpis``.  Each
+    micro-batch stores the players flagged after it in ``flagged``, starting from
+    those of the batch before, and a record for every changed flag in
+    ``abuse_flag_changes``.  Returns the players whose current flag is not normal.
+    """
+    flagged, changes, batch = f"{folder}/flagged", f"{folder}/abuse_flag_changes", ChangeLog.BATCH
+    schema = "player_id long, bonus_abuse_flag string"
+
+    def before(number: int) -> DataFrame:
+        """Players flagged before a batch; at first those whom bonuses alone flag."""
+        if number:
+            return spark.read.schema(schema).parquet(f"{flagged}/{batch}={number - 1}")
+        first = spark.read.parquet(f"{folder}/player_kpis/{batch}=-1")
+        return first.where(F.col("bonus_abuse_flag") != NORMAL).select("player_id", "bonus_abuse_flag")
+
+    def compare(changed: DataFrame, number: int) -> None:
+        was = before(number)
+        now = changed.select("player_id", F.col("bonus_abuse_flag").alias("flag"))
+        both = was.join(now, "player_id", "full_outer")
+        flag = F.coalesce("flag", "bonus_abuse_flag")
+        previous = F.coalesce("bonus_abuse_flag", F.lit(NORMAL))
+        write_table(both.where(flag != NORMAL).select("player_id", flag.alias("bonus_abuse_flag")), f"{flagged}/{batch}={number}")
+        new = both.where(flag != previous).select("player_id", flag.alias("bonus_abuse_flag"), previous.alias("previous_flag"))
+        replace_partitions(new.withColumn(batch, F.lit(number)), changes, batch)
+
+    latest = stream_player_kpis(spark, feeds, players, bonuses, folder, checkpoint, w, files_per_trigger, compare)
+    return latest.where(F.col("bonus_abuse_flag") != NORMAL).select("player_id", "bonus_abuse_flag")
+
+
+def month_totals(sessions: DataFrame, payments: DataFrame, w: ReportWindow) -> DataFrame:
+    """The session and cash-flow columns of the monthly KPI table, and the number
+    of session rows.  Works on streams and tables."""
+    played = sessions.where(in_window("activity_date", w)).withColumn("month", month_of("activity_date"))
+    paid, one = valid_payments(payments, w).withColumn("month", month_of("transaction_date")), F.lit(1)
+    amounts = {"rows": one, "stakes": F.col("stake_amount"), "winnings": F.col("win_amount"), "ggr": F.col("stake_amount") - F.col("win_amount")}
+    cash = {name: F.when(F.col("transaction_type") == kind, F.col("amount")) for name, kind in (("deposits", C.DEPOSIT), ("withdrawals", C.WITHDRAWAL))}
+    parts = [
+        (played.where(F.col("player_id").isNotNull()).dropDuplicates(["month", "player_id"]), {"active_players": one}),
+        (played.dropDuplicates(["month", "session_id"]), {"sessions": one}),
+        (played, amounts),
+        (paid, cash),
+    ]
+    totals = {"rows": _count, "active_players": _count, "sessions": _count, "stakes": _money, "winnings": _money}
+    return _side_by_side(parts, "month", totals | {"ggr": _money, "deposits": _money, "withdrawals": _money})
 
 
-def stream_abuse_alerts(
+def stream_monthly_kpis(
     spark: SparkSession,
     feeds: dict[str, str],
-    players: DataFrame,
     bonuses: DataFrame,
-    store: TableStore,
+    folder: str,
     checkpoint: str,
     w: ReportWindow = Q1_2026,
     files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Track bonus-abuse flags as data arrives.
-
-    The player KPI table is kept current as in ``stream_player_kpis``.  The log
-    ``abuse_flag_changes`` starts with the flags that bonuses alone give, and
-    every micro-batch appends one record per player whose flag is no longer the
-    one logged last.  A batch repeated after a stop finds in the log what it had
-    logged, so no change is lost or doubled.  Returns the players whose current
-    flag is not normal.
-    """
-    upkeep = PlayerKpiUpkeep(spark, store, players, bonuses, w)
-    table, log = PlayerKpiUpkeep.TABLE, "abuse_flag_changes"
-    if not store.exists(log):
-        first = store.read(table).where(F.col("bonus_abuse_flag") != NORMAL)
-        first = first.select("player_id", "bonus_abuse_flag", F.lit(NORMAL).alias("previous_flag"), F.lit("initial").alias("batch"))
-        store.write(log, first.distinct(), batch_id="initial")
-
-    def apply(batch: DataFrame, key: str) -> None:
-        facts = split_feeds(batch)
-        upkeep.apply(key, facts["play_sessions"], facts["payment_txns"])
-        if key in store.batches(log):
-            return
-        touched = batch_players(facts).withColumn("_b", player_bucket(upkeep.buckets)).persist()
-        buckets = [str(r["_b"]) for r in touched.select("_b").distinct().collect()]
-        logged = store.read(log).groupBy("player_id").agg(F.max_by("bonus_abuse_flag", "batch").alias("previous_flag"))
-        now = store.read(table, keys=buckets).join(touched, "player_id", "left_semi").select("player_id", "bonus_abuse_flag").distinct()
-        previous = F.coalesce("previous_flag", F.lit(NORMAL))
-        changes = (
-            now.join(logged, "player_id", "left")
-            .where(previous != F.col("bonus_abuse_flag"))
-            .select("player_id", "bonus_abuse_flag", previous.alias("previous_flag"), F.lit(key).alias("batch"))
+    """Keep the monthly KPI table current; a late row updates the month of its own
+    business date, however late it is, and only the months a batch has rows of
+    are written."""
+    path, zero = f"{folder}/monthly_kpis", money(zero_money())
+    costs = bonuses_in_window(bonuses, w).groupBy(month_of("bonus_date").alias("month")).agg(redeemed_cost().alias("bonus_cost"))
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        cost = F.coalesce("bonus_cost", zero)
+        rows = batch.where("rows > 0").join(costs, "month", "left").select(
+            F.date_format("month", "yyyy-MM").alias("stored_month"),
+            "month",
+            F.coalesce("active_players", F.lit(0)).alias("active_players"),
+            *("sessions", "stakes", "winnings", "ggr"),
+            cost.alias("bonus_cost"),
+            money(F.col("ggr") - cost).alias("ngr"),
+            *(F.coalesce(c, zero).alias(c) for c in ("deposits", "withdrawals")),
         )
-        store.write(log, changes, mode="append", batch_id=key)
-        touched.unpersist()
+        replace_partitions(rows, path, "stored_month")
 
-    stream = read_fact_feeds(spark, feeds, files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
-    flagged = upkeep.result().where(F.col("bonus_abuse_flag") != NORMAL)
-    return flagged.select("player_id", "bonus_abuse_flag")
+    sessions, payments = (read_feed(spark, feeds[t], t, files_per_trigger) for t in ("play_sessions", "payment_txns"))
+    totals = month_totals(sessions, payments, w)
+    run_available(totals.writeStream.outputMode("update").foreachBatch(cached(upsert)), checkpoint)
+    return spark.read.parquet(path).drop("stored_month").orderBy("month")
 
 
 # -- payments ----------------------------------------------------------------
 def stream_transactions_dedup(
-    spark: SparkSession, feed: str, store: TableStore, checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession, feed: str, folder: str, checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Append the first arrival of every payment record to ``payment_txns_clean``.
 
-    A record is a row's values apart from ``ingested_at`` (nulls equal).  A
-    micro-batch keeps the earliest copy of each record it holds, then drops
-    records already stored.  Copies of a record share their transaction date,
-    so the stored table is partitioned by transaction month and a batch only
-    reads the months it carries.
+    A record is a row's values apart from ``ingested_at`` (nulls equal).  State
+    holds the first and latest micro-batch, by its start time, that had each
+    record.  A record is new in a batch where both are the same.
     """
-    name = "payment_txns_clean"
-    part = month_of("transaction_date")
-
-    def apply(batch: DataFrame, key: str) -> None:
-        if key in store.batches(name):
-            return
-        firsts = batch.groupBy(*RECORD_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
-        if store.exists(name):
-            months = [r["m"] for r in batch.select(part.alias("m")).distinct().collect()]
-            keys = [None if m is None else m.isoformat() for m in months]
-            seen = store.read(name, keys=keys).select(*RECORD_COLUMNS)
-            same = [firsts[c].eqNullSafe(seen[c]) for c in RECORD_COLUMNS]
-            cond = same[0]
-            for c in same[1:]:
-                cond = cond & c
-            firsts = firsts.join(seen, cond, "left_anti")
-        store.write(name, firsts, mode="append", partition_by=part, batch_id=key)
-
-    stream = read_feed(spark, feed, "payment_txns", files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
-    return store.read(name)
+    path, now = f"{folder}/payment_txns_clean", F.current_timestamp()
+    arrived = read_feed(spark, feed, "payment_txns", files_per_trigger).withColumn("seen", now)
+    records = arrived.groupBy(*RECORD_COLUMNS).agg(
+        F.min("ingested_at").alias("ingested_at"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
+    )
+
+    def append(batch: DataFrame, number: int) -> None:
+        new = batch.where("first_seen = last_seen").select(*RECORD_COLUMNS, "ingested_at")
+        replace_partitions(new.withColumn("batch", F.lit(number)), path, "batch")
+
+    run_available(records.writeStream.outputMode("update").foreachBatch(append), checkpoint)
+    return spark.read.parquet(path).drop("batch")
 
 
 def payment_alerts(payments: DataFrame, players: DataFrame, w: ReportWindow = Q1_2026) -> DataFrame:
@@ -239,43 +297,41 @@ def on_time_daily_ggr(sessions: DataFrame, lateness_days: int = GGR_LATENESS_DAY
 def stream_daily_ggr_on_time(
     spark: SparkSession,
     feed: str,
-    store: TableStore,
+    folder: str,
     checkpoint: str,
     lateness_days: int = GGR_LATENESS_DAYS,
     files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Daily GGR from the session stream, counting only rows that arrive
-    within the lateness allowance and reporting how many came late.
-
-    A streaming aggregation keyed by activity date keeps running totals in the
-    checkpoint (one small row per day); each micro-batch upserts the days it
-    changed into ``daily_ggr_on_time``.  Once the feed has passed a day's
-    allowance, the day's on-time figures go to ``daily_ggr_final``.  They change
-    there only if a file of earlier arrivals is delivered after all.
+    """Daily GGR from the session stream, counting only rows that arrive within the
+    lateness allowance and reporting how many came late.
+
+    State is one row of totals per day, and ``daily_ggr_on_time`` is rewritten
+    from it.  Days whose allowance has passed are also in ``daily_ggr_final``.
+    Their on-time figures change only if a file of earlier arrivals is delivered
+    after all.
     """
-    table = LatestByKey(store, "daily_ggr_on_time", ["activity_date"])
-    final = LatestByKey(store, "daily_ggr_final", ["activity_date"])
-    figures = ["activity_date", "sessions_on_time", "ggr"]
-
-    def apply(batch: DataFrame, key: str) -> None:
-        table.upsert(batch, key)
-        days = table.current()
-        reached = days.agg(F.max("last_arrival").alias("reached"))
-        closed = utc_midnight_micros(F.col("activity_date"), lateness_days) <= F.unix_micros("reached")
-        done = days.join(F.broadcast(reached), closed).select(*figures)
-        final.upsert(done.exceptAll(final.current()) if store.exists(final.name) else done, key)
+
+    def write(days: DataFrame, number: int) -> None:
+        write_table(days, f"{folder}/daily_ggr_on_time")
+        reached = F.lit(days.agg(F.max(F.unix_micros("last_arrival"))).first()[0])
+        final = days.where(utc_midnight_micros(F.col("activity_date"), lateness_days) <= reached)
+        write_table(final.select("activity_date", "sessions_on_time", "ggr"), f"{folder}/daily_ggr_final")
 
     daily = on_time_daily_ggr(read_feed(spark, feed, "play_sessions", files_per_trigger), lateness_days)
-    writer = daily.writeStream.outputMode("update").foreachBatch(for_each_batch(apply))
-    run_available(writer, checkpoint)
-    return table.current().select("activity_date", "sessions_on_time", "late_rows", "ggr")
+    run_available(daily.writeStream.outputMode("complete").foreachBatch(cached(write)), checkpoint)
+    return spark.read.parquet(f"{folder}/daily_ggr_on_time").select("activity_date", "sessions_on_time", "late_rows", "ggr")
+
+
+def utc_hour(time: str) -> Column:
+    """Start of a timestamp's hour in UTC, whatever the session time zone."""
+    micros = F.unix_micros(time)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
 
 
 def session_load(sessions: DataFrame) -> DataFrame:
     """Sessions and their minutes per UTC arrival hour and game type, and how many
     ran at once on average if those minutes fell in that hour."""
-    hour = F.timestamp_micros(F.unix_micros("ingested_at") - F.pmod(F.unix_micros("ingested_at"), F.lit(3_600_000_000)))
-    totals = sessions.groupBy(hour.alias("arrival_hour"), "game_type").agg(
+    totals = sessions.groupBy(utc_hour("ingested_at").alias("arrival_hour"), "game_type").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.coalesce(F.sum("session_minutes"), F.lit(0)).cast("bigint").alias("session_minutes"),
     )
@@ -283,19 +339,17 @@ def session_load(sessions: DataFrame) -> DataFrame:
 
 
 def stream_session_minutes_by_hour(
-    spark: SparkSession, feed: str, store: TableStore, checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession, feed: str, folder: str, checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Play load per arrival hour and game type, kept current as sessions arrive.
 
     Copies of a session count once, however far apart they are delivered, so the
-    checkpoint keeps the ids seen so far, in RocksDB files rather than memory.
+    checkpoint keeps the ids seen so far.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    table = ChangeLog(f"{folder}/session_minutes_by_hour", ["arrival_hour", "game_type"])
     sessions = read_feed(spark, feed, "play_sessions", files_per_trigger).dropDuplicates(["session_id"])
-    table = LatestByKey(store, "session_minutes_by_hour", ["arrival_hour", "game_type"])
-    writer = session_load(sessions).writeStream.outputMode("update").foreachBatch(for_each_batch(table.upsert))
-    run_available(writer, checkpoint)
-    return table.current().select("arrival_hour", "game_type", "sessions", "session_minutes", "concurrent_load")
+    run_available(session_load(sessions).writeStream.outputMode("update").foreachBatch(table.add), checkpoint)
+    return table.latest(spark)
 
 
 def feed_health(
@@ -305,7 +359,7 @@ def feed_health(
     late_after = utc_midnight_micros(F.col(date_col)) + F.lit(late_hours * 3_600_000_000)
     return rows.select(
         F.lit(table_name).alias("table_name"),
-        F.date_trunc("hour", F.col("ingested_at")).alias("arrival_hour"),
+        utc_hour("ingested_at").alias("arrival_hour"),
         (F.unix_micros("ingested_at") >= late_after).alias("late"),
         outside_window(date_col, w).alias("out_of_window"),
     )
@@ -322,26 +376,23 @@ def feed_monitor_counts(flags: DataFrame) -> DataFrame:
 def stream_feed_monitor(
     spark: SparkSession,
     feeds: dict[str, str],
-    store: TableStore,
+    folder: str,
     checkpoint: str,
     w: ReportWindow = Q1_2026,
     files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Rows received, late rows and out-of-window rows per feed and arrival
-    hour, upserted into ``feed_monitor`` as the feeds arrive.
+    """Rows received, late rows and out-of-window rows per feed and arrival hour,
+    kept in ``feed_monitor`` as the feeds arrive.
 
     Every row received counts, in whatever order its file comes, so no hour is
     ever closed.  The state is one row per feed and hour.
     """
-    flags = [
-        feed_health(read_feed(spark, feeds["play_sessions"], "play_sessions", files_per_trigger), "play_sessions", "activity_date", w),
-        feed_health(read_feed(spark, feeds["payment_txns"], "payment_txns", files_per_trigger), "payment_txns", "transaction_date", w),
-    ]
-    both = flags[0].unionByName(flags[1])
-    table = LatestByKey(store, "feed_monitor", ["table_name", "arrival_hour"])
-    writer = feed_monitor_counts(both).writeStream.outputMode("update").foreachBatch(for_each_batch(table.upsert))
-    run_available(writer, checkpoint)
-    return table.current().select("table_name", "arrival_hour", "rows", "late_rows", "out_of_window_rows")
+    table = ChangeLog(f"{folder}/feed_monitor", ["table_name", "arrival_hour"])
+    dates = {"play_sessions": "activity_date", "payment_txns": "transaction_date"}
+    flags = [feed_health(read_feed(spark, feeds[t], t, files_per_trigger), t, date, w) for t, date in dates.items()]
+    counts = feed_monitor_counts(reduce(DataFrame.unionByName, flags))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(table.add), checkpoint)
+    return table.latest(spark)
 
 
 # -- what the streams hold once every row has arrived, as DuckDB SQL ----------

@@ -1,67 +1,98 @@
-"""Stops between the steps of incremental jobs lose and double nothing."""
+"""Arrivals are counted once, however often jobs stop and start."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from playerpulse.operators import kpis
+from playerpulse.operators.payments import dedupe_transactions
 from playerpulse.plans import incremental
 from playerpulse.session import run_dir
-from playerpulse.sources.csv_load import load_source_files
-from playerpulse.sources.store import TableStore
 from playerpulse.sources.tables import read_tables
+from playerpulse.streaming import jobs as streams
 
+PERIODS = ("2026-01-25", "2026-03-01", "2100-01-01")
 
-def deliver(tables, root, days):
-    """Sessions and payments of single arrival days, in a folder for each day."""
-    for name, df in tables.items():
-        for day in days:
-            some = df.where(f"date(ingested_at) = '{day}'").coalesce(1)
-            some.write.mode("append").parquet(f"{root}/{name}/ingest_date={day}")
-    return {name: f"{root}/{name}" for name in tables}
 
+def rows(df):
+    return sorted(map(repr, df.collect()))
 
-def test_resuming_after_a_stop_between_landing_and_the_kpi_table(spark, data_dir, monkeypatch):
-    t = read_tables(spark, f"{data_dir}/sf0.001")
-    facts = {"play_sessions": t.sessions, "payment_txns": t.payments}
-    days = [dt.date(2026, 1, d) for d in (10, 11, 12)]
-    root = run_dir(spark, "arrivals")
-    store = TableStore(spark, run_dir(spark, "store"))
-    upkeep = incremental.MonthlyKpiUpkeep(spark, store, t.bonuses)
-    landing = deliver(facts, root, days[:2])
-    write = TableStore.write
 
-    def stop_at_kpis(self, name, *args, **kwargs):
-        if name == "monthly_kpis":
+@pytest.fixture(scope="module")
+def tables(spark, data_dir):
+    return read_tables(spark, f"{data_dir}/sf0.001")
+
+
+def deliveries(tables, root):
+    """Delivers sessions and payments in three parts, by time of arrival."""
+    facts = {"play_sessions": tables.sessions, "payment_txns": tables.payments}
+    for start, end in zip(("1970-01-01", *PERIODS), PERIODS):
+        for name, df in facts.items():
+            part = df.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
+            part.coalesce(1).write.mode("append").parquet(f"{root}/{name}")
+        yield {name: f"{root}/{name}" for name in facts}
+
+
+def test_days_are_loaded_once_after_a_stop(spark, tables, monkeypatch):
+    landing, folder = run_dir(spark, "landing"), run_dir(spark, "loaded")
+    assert incremental.append_arrivals(spark, landing, folder) == 0
+    days = tables.payments.withColumn("ingest_date", F.to_date("ingested_at")).where("ingested_at < '2025-10-20'")
+    days.write.partitionBy("ingest_date").parquet(landing)
+    assert incremental.append_arrivals(spark, landing, folder, max_days=3) == 3
+    write = incremental.replace_partitions
+
+    def stop_before_the_log(df, path, by):
+        if path.endswith("_log"):
             raise KeyboardInterrupt
-        return write(self, name, *args, **kwargs)
+        write(df, path, by)
 
-    monkeypatch.setattr(TableStore, "write", stop_at_kpis)
+    monkeypatch.setattr(incremental, "replace_partitions", stop_before_the_log)
     with pytest.raises(KeyboardInterrupt):
-        incremental.apply_arrivals(spark, landing, upkeep)
-    monkeypatch.setattr(TableStore, "write", write)
-    deliver(facts, root, days[2:])
-    again = incremental.MonthlyKpiUpkeep(spark, TableStore(spark, store.root), t.bonuses)
-    assert incremental.apply_arrivals(spark, landing, again) == 3
-
-    arrived = " or ".join(f"date(ingested_at) = '{d}'" for d in days)
-    assert again.store.read("landed_payment_txns").count() == t.payments.where(arrived).count()
-    assert again.store.read("landed_play_sessions").count() == t.sessions.where(arrived).count()
-
-
-def test_half_made_commit_does_not_block_the_table(spark):
-    store = TableStore(spark, run_dir(spark, "store"))
-    store.write("numbers", spark.range(3))
-    spark.range(0).write.json(f"{store.root}/numbers/_commits/000000000002")
-    again = TableStore(spark, store.root)
-    again.write("numbers", spark.range(5))
-    assert TableStore(spark, store.root).read("numbers").count() == 5
-
-
-def test_header_in_another_order_fails_the_load(spark):
-    path = run_dir(spark, "delivered")
-    rows = spark.createDataFrame([("1", "Alpha", "Welcome", None, None)], "campaign_id string, campaign_type string, campaign_name string, start_date string, end_date string")
-    rows.write.options(header="true").csv(path)
-    with pytest.raises(Exception):
-        load_source_files(spark, {"campaigns": path}, TableStore(spark, run_dir(spark, "store")))
+        incremental.append_arrivals(spark, landing, folder)
+    monkeypatch.setattr(incremental, "replace_partitions", write)
+    assert incremental.append_arrivals(spark, landing, folder) == days.select("ingest_date").distinct().count() - 3
+    assert incremental.append_arrivals(spark, landing, folder) == 0
+    stored = spark.read.parquet(f"{folder}/payment_txns")
+    assert rows(stored.select(days.columns)) == rows(days)
+    expected = days.groupBy("ingest_date").agg(F.count("*").alias("rows_loaded"))
+    assert rows(incremental.load_log(spark, folder)) == rows(expected)
+
+
+def test_player_table_and_flags_follow_the_streams(spark, tables):
+    folder, state = run_dir(spark, "tables"), run_dir(spark, "state")
+    for feeds in deliveries(tables, run_dir(spark, "feeds")):
+        flags = streams.stream_abuse_alerts(spark, feeds, tables.players, tables.bonuses, folder, state)
+        arrived = [spark.read.parquet(feeds[name]) for name in ("play_sessions", "payment_txns")]
+        batch = kpis.player_kpis(tables.players, *arrived, tables.bonuses)
+        assert rows(flags) == rows(batch.where("bonus_abuse_flag != 'Normal'").select("player_id", "bonus_abuse_flag"))
+    # Nothing new has arrived: the same table, and no more changes.
+    changes = spark.read.parquet(f"{folder}/abuse_flag_changes")
+    before = changes.count()
+    again = streams.stream_player_kpis(spark, feeds, tables.players, tables.bonuses, folder, state)
+    assert rows(again) == rows(batch) and spark.read.parquet(f"{folder}/abuse_flag_changes").count() == before
+    # Every change starts from the flag that the one before it set.
+    flag = {}
+    for r in sorted(changes.collect(), key=lambda r: r["batch"]):
+        assert flag.get(r["player_id"], r["previous_flag"]) == r["previous_flag"] != r["bonus_abuse_flag"]
+        flag[r["player_id"]] = r["bonus_abuse_flag"]
+
+
+def test_monthly_table_follows_the_streams(spark, tables):
+    folder, state = run_dir(spark, "tables"), run_dir(spark, "state")
+    for feeds in deliveries(tables, run_dir(spark, "feeds")):
+        found = streams.stream_monthly_kpis(spark, feeds, tables.bonuses, folder, state)
+        arrived = [spark.read.parquet(feeds[name]) for name in ("play_sessions", "payment_txns")]
+        assert rows(found) == rows(kpis.monthly_kpis(*arrived, tables.bonuses))
+
+
+def test_each_payment_record_is_passed_on_once(spark, tables):
+    folder, state, root = run_dir(spark, "tables"), run_dir(spark, "state"), run_dir(spark, "feed")
+    payments = tables.payments.limit(200).cache()
+    late = payments.withColumn("ingested_at", F.col("ingested_at") + dt.timedelta(days=3))
+    for part in (payments, late, payments.limit(50)):
+        part.coalesce(1).write.mode("append").parquet(root)
+        found = streams.stream_transactions_dedup(spark, root, folder, state)
+        assert rows(found) == rows(dedupe_transactions(payments))
