@@ -7,13 +7,12 @@ through an intermediate rounded rate.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerpulse import config as C
 from playerpulse.functions.rules import money, pct2, ratio2
+from playerpulse.functions.tails import chi_square_p, normal_two_sided_p
 
 Z_95 = 1.959964  # two-sided 95% quantile of the standard normal
 
@@ -104,33 +103,6 @@ def ab_lift(assignments: DataFrame, control: str = C.CONTROL, variant: str = C.V
     )
 
 
-def normal_two_sided_p(z: Column) -> Column:
-    """Two-sided tail probability ``erfc(|z| / sqrt 2)`` of the standard normal.
-
-    Uses the Chebyshev fit of erfc by Press et al. (Numerical Recipes, section
-    6.2), fractional error below 1.2e-7 everywhere, in built-in expressions.
-    """
-    x = F.abs(z) / F.lit(math.sqrt(2.0))
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * x)
-    # Coefficients of the fit, in order of increasing power of t.
-    coefs = [
-        -1.26551223,
-        1.00002368,
-        0.37409196,
-        0.09678418,
-        -0.18628806,
-        0.27886807,
-        -1.13520398,
-        1.48851587,
-        -0.82215223,
-        0.17087277,
-    ]
-    poly = F.lit(coefs[-1])
-    for c in reversed(coefs[:-1]):
-        poly = F.lit(c) + t * poly
-    return t * F.exp(-x * x + poly)
-
-
 def ab_lift_significance(assignments: DataFrame, control: str = C.CONTROL, variant: str = C.VARIANT) -> DataFrame:
     """Two-proportion z test of the variant's conversion against control's,
     with the two-sided p-value and a 95% interval for the difference."""
@@ -196,6 +168,39 @@ def ab_revenue_lift_interval(
     )
 
 
+TRAITS = ("country", "acquisition_channel", "initial_segment", "age_band")
+
+
+def ab_balance_check(assignments: DataFrame, players: DataFrame, control: str = C.CONTROL, variant: str = C.VARIANT) -> DataFrame:
+    """Whether the arms are of equal size and alike in who was assigned, as a
+    chi-square test for the size and for each trait of the players.
+
+    A player counts once in each arm.  Missing values and unknown players are one
+    value of a trait.  All tests are null if an arm is empty.
+    """
+    arms = assignments.where(F.col("test_group").isin(control, variant)).select("player_id", "test_group").distinct()
+    profile = arms.join(players.select("player_id", *TRAITS), "player_id", "left")
+    pairs = F.explode(F.array(*(F.struct(F.lit(t).alias("trait"), F.col(t).alias("value")) for t in TRAITS))).alias("p")
+    counts = profile.select("test_group", pairs).groupBy("p.trait", "p.value").agg(
+        F.count(_arm(control, F.lit(1))).alias("c"), F.count(_arm(variant, F.lit(1))).alias("v")
+    )
+    trait = Window.partitionBy("trait")
+    all_c, all_v = F.sum("c").over(trait), F.sum("v").over(trait)
+    # Over two arms, Pearson's statistic has one term for each value of the trait.
+    off = F.pow((F.col("c") * F.col("all_v") - F.col("v") * F.col("all_c")).cast("double"), F.lit(2.0))
+    tests = counts.withColumn("all_c", all_c).withColumn("all_v", all_v).groupBy("trait", "all_c", "all_v").agg(
+        F.sum(F.try_divide(off, (F.col("c") + F.col("v")).cast("double") * F.col("all_c") * F.col("all_v"))).alias("chi_square"),
+        (F.count("*") - 1).cast("int").alias("degrees"),
+    )
+    size = F.try_divide(F.pow((F.col("all_v") - F.col("all_c")).cast("double"), F.lit(2.0)), F.col("all_v") + F.col("all_c"))
+    sizes = tests.where(F.col("trait") == TRAITS[0]).select(F.lit("arm_size").alias("trait"), "all_c", "all_v", size.alias("chi_square"), F.lit(1).alias("degrees"))
+    named = assignments.sparkSession.createDataFrame([(t,) for t in ("arm_size", *TRAITS)], "trait string")
+    filled = (F.col("all_c") > 0) & (F.col("all_v") > 0)
+    return named.join(tests.unionByName(sizes).where(filled), "trait", "left").select(
+        "trait", "chi_square", "degrees", F.round(chi_square_p(F.col("chi_square"), F.col("degrees")), 6).alias("p_value")
+    ).orderBy("trait")
+
+
 # Reference SQL (DuckDB) stating what the experiment reports return.
 def _ab_summary_sql() -> str:
     from playerpulse.functions.rules import sql_round2
@@ -221,43 +226,6 @@ SELECT test_group, COUNT(*)::BIGINT AS users, SUM(deposit_converted)::BIGINT AS
 FROM ab_test_assignments GROUP BY test_group
 """
 
-
-def _ab_lift_sql() -> str:
-    from playerpulse.functions.rules import sql_round2
-
-    r = sql_round2
-    lift = "(vc * cn - cc * vn)"
-    return f"""
-WITH g AS (
-    SELECT test_group, COUNT(*) AS n, SUM(deposit_converted) AS x,
-           CAST(SUM(revenue_14d) * 100 AS HUGEINT) AS cents, COUNT(revenue_14d) AS k
-    FROM ab_test_assignments GROUP BY test_group
-), p AS (
-    SELECT MAX(CASE WHEN test_group = 'Control' THEN n END) AS cn,
-           MAX(CASE WHEN test_group = 'Control' THEN x END) AS cc,
-           MAX(CASE WHEN test_group = 'Control' THEN cents END) AS cs,
-           MAX(CASE WHEN test_group = 'Control' THEN k END) AS ck,
-           MAX(CASE WHEN test_group = 'Variant' THEN n END) AS vn,
-           MAX(CASE WHEN test_group = 'Variant' THEN x END) AS vc,
-           MAX(CASE WHEN test_group = 'Variant' THEN cents END) AS vs,
-           MAX(CASE WHEN test_group = 'Variant' THEN k END) AS vk
-    FROM g
-)
-SELECT cn::BIGINT AS control_users, cc::BIGINT AS control_converted,
-       {r('100 * cc', 'cn')} AS control_conversion_rate_pct,
-       vn::BIGINT AS variant_users, vc::BIGINT AS variant_converted,
-       {r('100 * vc', 'vn')} AS variant_conversion_rate_pct,
-       {r('100 * ' + lift, 'vn * cn')} AS absolute_lift_points,
-       {r('100 * ' + lift, 'cc * vn')} AS relative_lift_pct,
-       {r('cs', '100 * ck')} AS control_avg_revenue_14d,
-       {r('vs', '100 * vk')} AS variant_avg_revenue_14d,
-       {r('vs * ck - cs * vk', '100 * vk * ck')} AS avg_revenue_lift
-FROM p
-"""
-
-
-AB_LIFT_SQL = _ab_lift_sql()
-
 AB_REVENUE_LIFT_INTERVAL_SQL = """
 WITH a AS (
     SELECT COUNT(CASE WHEN test_group = 'Control' THEN revenue_14d END) AS nc,

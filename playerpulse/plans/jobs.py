@@ -8,15 +8,17 @@ stored.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse.config import Q1_2026, Q4_2025
-from playerpulse.operators import approx, campaigns, experiments, kpis, payments, quality, retention, rollups
+from playerpulse.operators import activity, approx, campaigns, experiments, kpis, payments, promotions, quality, retention, rollups
 from playerpulse.session import run_dir, shared_dir
 from playerpulse.sources.store import write_table
 from playerpulse.sources.tables import read_tables
+from playerpulse.sources.tables import table_path as source_path
 
 
 def table_path(spark: SparkSession, job: str, table: str) -> str:
@@ -99,6 +101,15 @@ def segment_value_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.segment_value_summary(kpis.player_kpis(t.players, t.sessions, t.payments, t.bonuses))
 
 
+def rolling_active_players_job(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.rolling_active_players(read_tables(spark, folder).sessions)
+
+
+def daily_kpi_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return activity.daily_kpi_anomalies(t.sessions, t.payments)
+
+
 # -- retention ---------------------------------------------------------------
 def retention_by_segment_job(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
@@ -155,6 +166,11 @@ def churn_risk_players_all_job(spark: SparkSession, folder: str) -> DataFrame:
     return retention.churn_risk_players_all(t.players, t.sessions, t.bonuses)
 
 
+def churn_survival_curve_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return activity.churn_survival_curve(t.players, t.sessions)
+
+
 # -- campaigns ---------------------------------------------------------------
 def campaign_abuse_job(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
@@ -181,6 +197,16 @@ def campaign_incrementality_job(spark: SparkSession, folder: str) -> DataFrame:
     return campaigns.campaign_incrementality(t.players, t.bonuses, t.campaigns, t.sessions)
 
 
+def winback_by_campaign_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return promotions.winback_by_campaign(t.bonuses, t.campaigns, t.sessions)
+
+
+def bonus_response_by_segment_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return promotions.bonus_response_by_segment(t.players, t.bonuses, t.payments)
+
+
 # -- payments ----------------------------------------------------------------
 def payment_method_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     return payments.payment_method_mix(read_tables(spark, folder).payments)
@@ -222,6 +248,11 @@ def ab_revenue_lift_interval_job(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.ab_revenue_lift_interval(read_tables(spark, folder).assignments)
 
 
+def ab_balance_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return experiments.ab_balance_check(t.assignments, t.players)
+
+
 # -- approximate dashboards --------------------------------------------------
 def monthly_active_players_approx_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx.monthly_active_players_approx(read_tables(spark, folder).sessions)
@@ -368,3 +399,21 @@ def churn_risk_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     root = run_dir(spark, "churn_risk_forecast")
     return models.churn_risk_forecast(t.players, t.sessions, t.payments, t.bonuses, root)
+
+
+def player_value_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected net revenue of each player in Q3 2025, from the quarters before."""
+    from playerpulse.operators import forecasts
+
+    past = [spark.read.parquet(source_path(folder, t)) for t in ("past_sessions", "past_bonuses")]
+    return forecasts.player_value_forecast(read_tables(spark, folder).players, *past, dt.date(2025, 7, 1))
+
+
+def player_behaviour_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Players of Q1 2026 in five groups of similar behaviour."""
+    from playerpulse.operators import forecasts
+
+    t = read_tables(spark, folder)
+    table = run_dir(spark, "player_behaviour_clusters")
+    kpis.player_kpis(t.players, t.sessions, t.payments, t.bonuses).write.parquet(table)
+    return forecasts.player_behaviour_clusters(spark.read.parquet(table))
