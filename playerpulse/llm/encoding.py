@@ -44,7 +44,8 @@ class WordEncoder(dict):
     def __init__(self, definition: str, most_words: int = 1_500_000, longest_word: int = 64):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        # Marks such as the end of a text are tokens of their own wherever they stand.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.most_words, self.longest_word = most_words, longest_word
         # What the model sees of a blank before a word, and whether it sees capitals.
@@ -78,6 +79,8 @@ class WordEncoder(dict):
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
+        if any(mark in text for mark in self.special):
+            return self.whole(text)
         if " ".join(text.split()) != text.replace("\n", " "):
             words = WORD.findall(text)
             return b"".join(self[w[1:]] if w[0] == " " and not w[1:2].isspace() and w != " " else self.whole(w) for w in words)

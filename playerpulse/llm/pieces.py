@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"
+# Rows that are encoded or decoded at a time, so that workers hold few texts.
+ROWS_AT_ONCE = 256
 # Stands before the first piece of a word and for characters without a piece.
 NOTHING = -1
 
@@ -41,7 +43,7 @@ class Neighbours(dict):
     it exactly if every two neighbours are what it makes of these two.
     """
 
-    def __init__(self, pieces: list[str], scores: dict[str, float], most_pairs: int = 300_000):
+    def __init__(self, pieces: list[str], scores: dict[str, float], most_pairs: int = 200_000):
         super().__init__()
         self.pieces, self.scores, self.most_pairs = pieces, scores, most_pairs
 
@@ -67,6 +69,21 @@ class Neighbours(dict):
         return apart
 
 
+class PieceDecoder:
+    """Turns ids back into text.  It holds the pieces as bytes and nothing else."""
+
+    def __init__(self, model: bytes):
+        vocabulary = SentencePieceProcessor(model_proto=model)
+        names = map(vocabulary.id_to_piece, range(vocabulary.get_piece_size()))
+        self.bytes = [bytes([int(name[3:5], 16)]) if vocabulary.is_byte(i) else name.encode() for i, name in enumerate(names)]
+
+    def decode(self, ids: bytes) -> str:
+        """The text of ids.  Blanks come back as they were; the sign that stands
+        for a blank in pieces becomes one."""
+        numbers = struct.unpack(f"<{len(ids) // 4}I", ids)
+        return b"".join(map(self.bytes.__getitem__, numbers)).decode().replace(BLANK, " ")[1:]
+
+
 class PieceCodec(dict):
     """Segments texts into the pieces that merging makes of their characters.
 
@@ -75,7 +92,7 @@ class PieceCodec(dict):
     Characters without a piece become their bytes.
     """
 
-    def __init__(self, model: bytes, most_words: int = 700_000, longest_word: int = 64):
+    def __init__(self, model: bytes, most_words: int = 300_000, longest_word: int = 64):
         super().__init__()
         vocabulary = SentencePieceProcessor(model_proto=model)
         self.pieces = [vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())]
@@ -88,7 +105,6 @@ class PieceCodec(dict):
         if any(character not in scores for piece in scores for character in piece):
             raise ValueError("the vocabulary has pieces with characters that are no pieces")
         self.byte_ids = [vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.bytes_of = {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.automaton = ahocorasick.Automaton()
         for i in plain:
             self.automaton.add_word(self.pieces[i], (len(self.pieces[i]), i))
@@ -125,13 +141,6 @@ class PieceCodec(dict):
         words = re.findall(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n", BLANK + text.replace(" ", BLANK))
         return b"".join(map(self.__getitem__, words))
 
-    def decode(self, ids: bytes) -> str:
-        """The text of ids.  Blanks come back as they were; the sign that stands
-        for a blank in pieces becomes one."""
-        numbers = struct.unpack(f"<{len(ids) // 4}I", ids)
-        data = b"".join(self.bytes_of[i] if i in self.bytes_of else self.pieces[i].encode() for i in numbers)
-        return data.decode().replace(BLANK, " ")[1:]
-
 
 @lru_cache(maxsize=2)
 def piece_codec(model: bytes) -> PieceCodec:
@@ -139,12 +148,23 @@ def piece_codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+@lru_cache(maxsize=2)
+def piece_decoder(model: bytes) -> PieceDecoder:
+    """As ``piece_codec``, for decoding."""
+    return PieceDecoder(model)
+
+
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(batch), ROWS_AT_ONCE))
+
+
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, ids)``: every text as piece ids, null as none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model)
-        for batch in batches:
+        for batch in _few(batches):
             packed = pa.array([codec.encode(t.as_py()) for t in batch.column(1)], pa.binary())
             yield pa.record_batch([batch.column(0), packed], ["doc_id", "ids"])
 
@@ -156,11 +176,11 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """``(doc_id, n_pieces, ids_crc32, text)`` from the ids of ``encode_pieces``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = piece_codec(model)
-        for batch in batches:
+        decoder = piece_decoder(model)
+        for batch in _few(batches):
             ids = batch.column(1).to_pylist()
             columns = [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([crc32(x) for x in ids], pa.int64())]
-            columns.append(pa.array([codec.decode(x) for x in ids], pa.string()))
+            columns.append(pa.array([decoder.decode(x) for x in ids], pa.string()))
             yield pa.record_batch([batch.column(0), *columns], ["doc_id", "n_pieces", "ids_crc32", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()

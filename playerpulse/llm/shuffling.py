@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -35,21 +37,29 @@ def write_shuffled(
     size = F.coalesce(F.octet_length(text_col), F.lit(0)) + 64
     n_rows, n_bytes = rows.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
     buckets = max(1, -(-n_bytes // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), id_col, F.when(F.col(id_col).isNull(), F.col(text_col))), F.lit(buckets))
-    counts = rows.groupBy(bucket.alias("_bucket")).count()
+    number = F.pmod(F.xxhash64(F.lit(seed), id_col, F.when(F.col(id_col).isNull(), F.col(text_col))), F.lit(buckets)).cast("int")
+    # Names that no given column has.
+    longest = "_" * max(map(len, rows.columns))
+    bucket, before = f"{longest}bucket", f"{longest}before"
+    counts = rows.groupBy(number.alias(bucket)).count()
     # One row for each bucket, so that a single task can add them up.
-    before = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
-    placed = rows.withColumn("_bucket", bucket).join(counts.select("_bucket", before.alias("_before")), "_bucket")
+    counts = counts.select(bucket, (F.sum("count").over(Window.orderBy(bucket)) - F.col("count")).alias(before))
+    # Every bucket is a partition of its own.
+    placed = rows.withColumn(bucket, number).join(counts, bucket).repartitionById(buckets, F.col(bucket))
     starts = np.array([k * n_rows // shards for k in range(shards)])
 
-    def shuffle(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(id_col, "ascending"), (text_col, "ascending")])
+    def shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = [batch for batch in batches if len(batch)]
+        if not filled:
+            return
+        table = pa.Table.from_batches(filled).sort_by([(id_col, "ascending"), (text_col, "ascending")])
         order = np.arange(len(table))
-        np.random.default_rng([seed, table["_bucket"][0].as_py()]).shuffle(order)
-        place = np.arange(len(table)) + table["_before"][0].as_py()
+        np.random.default_rng([seed, table[bucket][0].as_py()]).shuffle(order)
+        place = np.arange(len(table)) + table[before][0].as_py()
         shard = np.searchsorted(starts, place, "right") - 1
-        table = table.take(pa.array(order)).drop_columns(["_bucket", "_before"])
-        return table.append_column("shard", pa.array(shard, pa.int32())).append_column("slot", pa.array(place - starts[shard]))
+        table = table.take(pa.array(order)).drop_columns([bucket, before])
+        table = table.append_column("shard", pa.array(shard, pa.int32())).append_column("slot", pa.array(place - starts[shard]))
+        yield from table.to_batches(1 << 12)
 
     schema = rows.withColumn("shard", F.lit(0)).withColumn("slot", F.lit(0).cast("long")).schema
-    placed.groupBy("_bucket").applyInArrow(shuffle, schema).write.partitionBy("shard").parquet(path)
+    placed.mapInArrow(shuffle, schema).write.partitionBy("shard").parquet(path)

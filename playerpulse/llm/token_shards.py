@@ -115,12 +115,25 @@ def expand(grammar: Grammar, symbols: np.ndarray) -> np.ndarray:
 
 
 def ids_between(grammar: Grammar, start: int, end: int) -> np.ndarray:
-    """Ids ``start`` to ``end`` of a block, decoding only what covers them."""
-    known = np.concatenate([np.ones(grammar.first_rule, np.int64), grammar.lengths])
-    ends = np.cumsum(known[grammar.symbols])
-    first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, end, "left") + 1
-    skipped = int(ends[first - 1]) if first else 0
-    return expand(grammar, grammar.symbols[first:last])[start - skipped : end - skipped]
+    """Ids ``start`` to ``end`` of a block.  Only rules that reach into the range are
+    followed, and of those only the sides that do."""
+    lengths = lambda symbols: np.where(symbols < grammar.first_rule, 1, grammar.lengths[np.maximum(symbols - grammar.first_rule, 0)] if len(grammar.lengths) else 1)
+    symbols, before = grammar.symbols.astype(np.int64), 0
+    while True:
+        known = lengths(symbols)
+        ends = before + np.cumsum(known)
+        inside = np.flatnonzero((ends > start) & (ends - known < end))
+        if not len(inside):
+            return np.empty(0, np.int64)
+        before, symbols = ends[inside[0]] - known[inside[0]], symbols[inside]
+        rules = symbols >= grammar.first_rule
+        if not rules.any():
+            return symbols
+        sides = np.repeat(symbols, 1 + rules)
+        first = (np.arange(len(symbols)) + np.cumsum(rules) - rules)[rules]
+        named = symbols[rules] - grammar.first_rule
+        sides[first], sides[first + 1] = grammar.left[named], grammar.right[named]
+        symbols = sides
 
 
 def _pack(values: np.ndarray, kind: str = "<u4") -> bytes:
@@ -136,7 +149,8 @@ def write_token_shards(docs: DataFrame, definition: str, path: str, id_col: str
 
     The files are Parquet with one row per block of about half a million ids, in
     ascending order of document id over all files.  Null texts count as empty;
-    rows without an id come first.  A document is never cut, so one with very
+    rows without an id come first, and rows that share an id are in order of their
+    text.  A document is never cut, so one with very
     many ids makes a larger block.
     """
 
@@ -168,7 +182,7 @@ def write_token_shards(docs: DataFrame, definition: str, path: str, id_col: str
     types = [ints, ints, longs, binary, binary, longs, binary, binary, binary, binary]
     schema = pa.schema(list(zip([c.split()[0] for c in SCHEMA.split(", ")], types)))
     ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    ordered = ordered.repartitionByRange("id").sortWithinPartitions("id")
+    ordered = ordered.repartitionByRange("id").sortWithinPartitions("id", "text")
     ordered.mapInArrow(run, SCHEMA).write.parquet(path)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import acos, comb, erf, log2, pi, sqrt
 
 import numpy as np
@@ -39,27 +40,28 @@ class Search:
     collisions: int
 
 
+def missed(orders: int, near: float, collisions: int) -> float:
+    """Chance that a pair which collides in an order with probability ``near``
+    does so less than ``collisions`` times."""
+    return sum(comb(orders, n) * near**n * (1 - near) ** (orders - n) for n in range(collisions))
+
+
 def calibrate(similarity: float, rows: int, recall: float = 0.995) -> Search:
     """Settings under which a pair just at ``similarity`` is found with ``recall``.
 
     More rows get more signs, so that windows hold about as many as before.  Signs
-    part near vectors too, so there are as many orders as a single collision
-    needs for the recall, and fewer signs where that would be too many.  The
-    number of collisions asked for is the highest that keeps the recall.
+    part near vectors too, so there are as many orders as two collisions need for
+    the recall, and fewer signs where that would be too many.  The number of
+    collisions asked for is the highest that keeps the recall.
     """
     signs, orders = min(20, max(1, round(log2(max(rows, 2))) - 7)) + 1, None
     apart = sqrt(2 - 2 * similarity)
     while orders is None:
         signs -= 1
         near = (1 - acos(similarity) / pi) ** signs * (erf(WINDOW / apart / sqrt(2)) if apart else 1.0)
-        orders = next((n for n in range(LEAST_ORDERS, MOST_ORDERS + 1) if (1 - near) ** n <= 1 - recall), None)
-    missed, collisions = 0.0, 0
-    while collisions < orders:
-        missed += comb(orders, collisions) * near**collisions * (1 - near) ** (orders - collisions)
-        if missed > 1 - recall:
-            break
-        collisions += 1
-    return Search(similarity, orders, signs, max(1, collisions))
+        orders = next((n for n in range(LEAST_ORDERS, MOST_ORDERS + 1) if missed(n, near, 2) <= 1 - recall), None)
+    collisions = max(c for c in range(2, orders + 1) if missed(orders, near, c) <= 1 - recall)
+    return Search(similarity, orders, signs, collisions)
 
 
 def _places(vectors: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +72,7 @@ def _places(vectors: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray
 
 
 def _unit(column: pa.Array, rows: int) -> np.ndarray:
-    vectors = column.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
+    vectors = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(rows, -1)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -148,22 +150,36 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` per row.
 
-    Vectors link when their cosine in double precision is ``similarity`` or more;
-    no other pair is linked, and a pair just at the limit is found with a
-    probability of 0.995.  Equal vectors are compared with others once.  Vectors
-    that are null, zero, of another dimension than most, or that hold null or
-    non-finite components, link with nothing; so do rows without an id.
+    Vectors link when they have the same number of dimensions and their cosine in
+    double precision is ``similarity`` or more; no other pair is linked, and a
+    pair just at the limit is found with a probability of 0.995.  Equal vectors
+    are compared with others once.  Vectors that are null or zero, or that hold
+    null or non-finite components, link with nothing; so do rows without an id.
     """
-    values = F.col(vector_col).cast("array<double>")
-    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), values.alias("vector"))
+    narrow = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
+    vector = F.col(vector_col).cast("array<float>" if narrow else "array<double>")
+    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector"))
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    norm = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
+    norm = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     usable = rows.where("vec_id is not null and size(vector) > 0").where(~bad).where(norm > 0)
-    sizes = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if sizes is None:
+    sizes = usable.groupBy(F.size("vector").alias("n")).count().orderBy("n").collect()
+    if not sizes:
         return _report(rows, None)
-    usable = usable.where(F.size("vector") == sizes["n"])
-    search = calibrate(similarity, sizes["count"])
+    found = [_links(usable.where(F.size("vector") == n), calibrate(similarity, count)) for n, count in sizes]
+    members, links = (reduce(DataFrame.unionAll, part) for part in zip(*found))
+    degree = links.groupBy("node").agg(F.sum("links").alias("links"))
+    graph = components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    placed = members.join(degree, "node", "left").join(graph, "node", "left").select(
+        "vec_id",
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "node").alias("component_id"),
+    )
+    return _report(rows, placed.dropDuplicates(["vec_id"]))
+
+
+def _links(usable: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
+    """Vectors of one length by the first equal one, ``(vec_id, node, copies)``, and
+    what was found for these, ``(node, links, other)``."""
     classes = stored(usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "classes")
     members = usable.join(classes, "vector").select("vec_id", "node", "copies")
 
@@ -192,18 +208,11 @@ def near_duplicate_vectors(
                     columns = np.r_[nodes, edges[:, 0]], np.r_[links, np.zeros(len(edges), np.int64)], np.r_[nodes, edges[:, 1]]
                     yield pa.record_batch([pa.array(c) for c in columns], ["node", "links", "other"])
 
-    schema = "cell long, order int, home boolean, vector array<double>, node long, copies long"
+    schema = f"cell long, order int, home boolean, vector {classes.schema['vector'].dataType.simpleString()}, node long, copies long"
     sampled = classes.where(F.pmod(F.xxhash64("node"), F.lit(SAMPLE)) == 0).mapInArrow(enter, schema)
     entered = split_crowded(classes.mapInArrow(enter, schema), crowded(sampled, CELL_LIMIT), "node")
-    found = stored(entered.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "node long, links long, other long"), "vector-links")
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    graph = components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
-    placed = members.join(links, "node", "left").join(graph, "node", "left").select(
-        "vec_id",
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "node").alias("component_id"),
-    )
-    return _report(rows, placed.dropDuplicates(["vec_id"]))
+    found = entered.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "node long, links long, other long")
+    return members, stored(found, "vector-links")
 
 
 def _report(rows: DataFrame, placed: DataFrame | None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
@@ -122,3 +124,16 @@ def test_vector_links_match_brute_force(spark, monkeypatch, limit):
     assert all(found[1000 + i]["n_links"] == 0 and found[1000 + i]["kept"] for i in range(len(odd)))
     assert vector_links.near_duplicate_vectors(table.where("vec_id >= 1000 and vec_id < 1006")).count() == 6
     assert vector_links.near_duplicate_vectors(table.where("false")).count() == 0
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.01, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [2.0, 0.02]), (5, [1.0, 0.0])]
+    found = vector_links.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in found.collect()) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (5, 1, 4)]
+
+
+@pytest.mark.parametrize("rows", [10, 10**5, 10**7, 10**10])
+def test_two_collisions_are_asked_for_at_any_size(rows):
+    search = vector_links.calibrate(0.95, rows)
+    near = (1 - math.acos(0.95) / math.pi) ** search.signs * math.erf(vector_links.WINDOW / math.sqrt(0.1) / math.sqrt(2))
+    assert search.collisions >= 2 and vector_links.missed(search.orders, near, search.collisions) <= 0.005

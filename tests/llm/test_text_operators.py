@@ -63,7 +63,6 @@ def rows(df):
 def test_word_by_word_encoding_equals_whole_texts(texts, name):
     encoder = WordEncoder(tokenizer_json(name), most_words=50)
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    plain.encode_special_tokens = True
     for text in texts:
         ids = plain.encode(text or "", add_special_tokens=False).ids
         assert encoder.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
@@ -311,6 +310,21 @@ def test_shuffle_keeps_rows_and_balances_shards(spark, docs, no_docs):
     shuffling.write_shuffled(no_docs, run_dir(spark, "shuffled"))
 
 
+def test_shuffled_order_is_random(spark):
+    """Over many seeds, every row comes to every place about equally often, and
+    neighbours do not stay together."""
+    df, firsts, together = spark.createDataFrame([(i, "x" * 50, 0) for i in range(24)], "doc_id long, text string, _bucket int"), Counter(), 0
+    for seed in range(60):
+        path = run_dir(spark, "shuffled")
+        shuffling.write_shuffled(df, path, shards=1, seed=seed, bucket_bytes=700)
+        order = [r["doc_id"] for r in spark.read.parquet(path).orderBy("slot").collect()]
+        assert sorted(order) == list(range(24))
+        firsts.update(i // 6 for i in order[:6])
+        together += sum(b == a + 1 for a, b in zip(order, order[1:]))
+    # 90 of each quarter and 57.5 pairs are expected.
+    assert all(50 < firsts[quarter] < 130 for quarter in range(4)) and together < 100
+
+
 def test_quality_on_held_out_texts(spark):
     """Made-up prose against the same words in capitals or with signs between."""
     rng = random.Random(2)
