@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse import config as C
@@ -96,13 +96,20 @@ def dq_duplicate_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Values of each declared primary key held by two or more rows, with the
     number of rows and of distinct full rows among them (1 means all copies).
 
-    Rows are first collapsed to distinct full rows with their multiplicity, so
-    the second aggregation only sees one row per distinct version of a key.
+    Rows are compared by a digest of 128 bits over all columns, so that only keys
+    and digests are shuffled.  They are first collapsed to distinct versions of a
+    key.
     """
+
+    def digest(df: DataFrame, seed: int) -> Column:
+        # Hashes pass over nulls, so where they are counts too.
+        nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in df.columns))
+        return F.xxhash64(F.lit(seed), nulls, *df.columns)
+
     parts = []
     for name, key in PRIMARY_KEYS.items():
         df = tables[name]
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        versions = df.groupBy(key, digest(df, 1), digest(df, 2)).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             versions.groupBy(F.col(key).cast("bigint").alias("key_value"))
             .agg(F.sum("_n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -12,6 +12,7 @@ from playerpulse import config as C
 from playerpulse.config import Q1_2026, ReportWindow
 from playerpulse.functions.rules import in_window, money
 from playerpulse.operators import campaigns, experiments, kpis, quality, retention
+from playerpulse.session import run_dir
 from playerpulse.sources.store import write_table
 from playerpulse.sources.tables import Tables
 
@@ -103,8 +104,13 @@ def _side_by_side(*frames: DataFrame) -> DataFrame:
 
 
 def consistency_checks(t: Tables, w: ReportWindow = Q1_2026) -> DataFrame:
-    """One row per invariant that the reports must satisfy together."""
-    k = kpis.player_kpis(t.players, t.sessions, t.payments, t.bonuses, w)
+    """One row per invariant that the reports must satisfy together.
+
+    Three of them need the player KPI table, which is computed once and stored.
+    """
+    path = run_dir(t.players.sparkSession, "kpi-checks")
+    kpis.player_kpis(t.players, t.sessions, t.payments, t.bonuses, w).write.parquet(path)
+    k = t.players.sparkSession.read.parquet(path)
     rbs = retention.retention_by_segment(t.players, t.sessions, w)
     no_act = f"no_{w.period_label.lower()}_activity_players"
     status_sum = rbs.select(
