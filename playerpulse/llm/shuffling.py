@@ -44,8 +44,9 @@ def write_shuffled(
     counts = rows.groupBy(number.alias(bucket)).count()
     # One row for each bucket, so that a single task can add them up.
     counts = counts.select(bucket, (F.sum("count").over(Window.orderBy(bucket)) - F.col("count")).alias(before))
+    # A few bytes for each bucket, a millionth of the rows, so they can be broadcast.
     # Every bucket is a partition of its own.
-    placed = rows.withColumn(bucket, number).join(counts, bucket).repartitionById(buckets, F.col(bucket))
+    placed = rows.withColumn(bucket, number).join(F.broadcast(counts), bucket).repartitionById(buckets, F.col(bucket))
     starts = np.array([k * n_rows // shards for k in range(shards)])
 
     def shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
