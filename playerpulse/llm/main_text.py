@@ -70,11 +70,12 @@ def _read(html: str) -> tuple[list[tuple[str, str]], list[_Element], int]:
     """Tags as ``(name, "")`` and text as ``("", text)`` in page order, elements
     by their start, and the number of words.  An end tag closes whatever is open
     inside its element, and one without a start is ignored."""
-    tokens, elements, open_ = [], [], []
+    tokens, elements, open_, names = [], [], [], Counter()
     words = at = 0
 
     def close() -> str:
         element = open_.pop()
+        names[element.name] -= 1
         element.end, element.words = len(tokens), words - element.words
         return element.name
 
@@ -87,12 +88,13 @@ def _read(html: str) -> tuple[list[tuple[str, str]], list[_Element], int]:
         if not name:
             continue
         if found["end"]:
-            if any(name == element.name for element in open_):
+            if names[name]:
                 while close() != name:
                     pass
         elif name not in VOID:
             open_.append(_Element(name, found["attributes"], len(tokens), words))
             elements.append(open_[-1])
+            names[name] += 1
         tokens.append((name, ""))
     if at < len(html):
         tokens.append(("", unescape(html[at:])))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
 
 from playerpulse.llm import cells, vector_links
 from playerpulse.llm.components import components
-from playerpulse.llm.main_text import learn_weights, main_text, main_text_column
+from playerpulse.llm.main_text import _best_region, learn_weights, main_text, main_text_column
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul></nav><!-- <p>no</p> -->
@@ -137,3 +138,21 @@ def test_two_collisions_are_asked_for_at_any_size(rows):
     search = vector_links.calibrate(0.95, rows)
     near = (1 - math.acos(0.95) / math.pi) ** search.signs * math.erf(vector_links.WINDOW / math.sqrt(0.1) / math.sqrt(2))
     assert search.collisions >= 2 and vector_links.missed(search.orders, near, search.collisions) <= 0.005
+
+
+def test_best_region_against_all_regions():
+    rng = np.random.default_rng(8)
+    weights = {"": 1.0, "p": -0.5, "nav": -4.0}
+    for _ in range(300):
+        tokens = [(rng.choice(["", "", "p", "nav", "div"]), "word " * rng.integers(1, 5), False, False) for _ in range(rng.integers(0, 15))]
+        worth = lambda part: sum(len(t[1].split()) if not t[0] else weights.get(t[0], -0.1) for t in part)
+        best = max((worth(tokens[a:b]) for a in range(len(tokens)) for b in range(a, len(tokens) + 1)), default=0)
+        score, region = _best_region(tokens, weights)
+        assert score == pytest.approx(best) and worth(region) == pytest.approx(best)
+
+
+def test_many_unclosed_elements_and_very_long_pages():
+    start = time.process_time()
+    assert main_text("<article>" + "<div><i></b>" * 30_000 + "<p>Text</p></article>") == "Text"
+    assert len(main_text("<p>" + "long text " * 300_000)) == 2_999_999
+    assert time.process_time() - start < 10
