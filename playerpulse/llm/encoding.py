@@ -6,6 +6,8 @@ import os
 import re
 import string
 import struct
+import sys
+from array import array
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -32,6 +34,14 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as four bytes each, lowest first."""
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
+
+
 class WordEncoder(dict):
     """Encodes texts with a byte-level tokenizer that never joins a character and
     white space after it, nor a letter and a mark after it, into one token.
@@ -54,13 +64,12 @@ class WordEncoder(dict):
         self.marks = lru_cache(10_000)(self.whole)
 
     def whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _letters(self, word: str) -> bytes:
         """Ids of a blank and letters, which the model takes as they are."""
-        ids = [token.id for token in self.model.tokenize(self.blank + word.encode().decode("latin-1").translate(BYTES))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        seen = word if word.isascii() else word.encode().decode("latin-1").translate(BYTES)
+        return packed([token.id for token in self.model.tokenize(self.blank + seen)])
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(MARKS)
