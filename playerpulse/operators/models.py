@@ -287,6 +287,8 @@ def uplift_scores(features: DataFrame, assignments: DataFrame, root: str, label:
     )
 
 
+# Facts that one task sums up by player and day, a few hundred bytes each.
+FACTS_PER_TASK = 250_000
 FORECAST_FEATURES = [
     "days_since_last_session",
     "active_days_7",
@@ -312,6 +314,8 @@ def activity_snapshots(
     Features come from these ``back`` days.  ``label`` is 1 if no session
     followed within ``ahead`` days, so it is known only where the facts reach
     that far.  Facts are summed by player and day before they meet the days.
+    They are dealt out by player once, to more tasks the more there are, so that
+    the sums a task holds do not grow with the tables.
     """
     played = F.col("activity_date").alias("date")
     facts = {
@@ -329,8 +333,9 @@ def activity_snapshots(
     def of(kind: str) -> Column:
         return F.count(F.when(F.col("kind") == kind, 1))
 
+    rows = rows.where(F.col("player_id").isNotNull() & F.col("date").isNotNull())
     daily = (
-        rows.where(F.col("player_id").isNotNull() & F.col("date").isNotNull())
+        rows.repartition(rows.count() // FACTS_PER_TASK + 1, "player_id")
         .groupBy("player_id", "date")
         .agg(
             *[of(kind).alias(kind) for kind in facts],

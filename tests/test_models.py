@@ -4,6 +4,8 @@ beats chance by the required margin."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from playerpulse.operators import models
@@ -90,3 +92,15 @@ def test_churn_forecast_ranks_players_and_reads_no_later_rows(spark, sf001):
     cut = t.sessions.where("activity_date < '2026-03-03'"), t.payments.where("transaction_date < '2026-03-03'")
     again = models.churn_risk_forecast(t.players, *cut, t.bonuses.where("bonus_date < '2026-03-03'"), run_dir(spark, "forecast"))
     assert {r["player_id"]: r["score"] for r in again.collect()} == pytest.approx(scores)
+
+
+def test_snapshots_spread_more_facts_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(models, "FACTS_PER_TASK", 100)
+    player = "id player_id, date'2025-01-01' registration_date, 'x' country, 'x' acquisition_channel, 'x' initial_segment, 'x' age_band, 'x' account_status"
+    players, none = spark.range(200).selectExpr(*player.split(", ")), spark.range(0)
+    sessions = spark.range(2000).selectExpr("id % 200 player_id", "date'2026-01-31' - cast(id div 200 as int) activity_date", "1.5 stake_amount", "0.5 win_amount")
+    payments = none.selectExpr("id player_id", "'Deposit' transaction_type", "1.5 amount", "date'2026-01-01' transaction_date")
+    bonuses = none.selectExpr("id player_id", "'Redeemed' bonus_status", "date'2026-01-01' bonus_date")
+    found = models.activity_snapshots(players, sessions, payments, bonuses, [dt.date(2026, 2, 1)], back=30, ahead=5)
+    assert {(r["sessions"], r["active_days_7"], r["label"]) for r in found.collect()} == {(10.0, 7.0, 1.0)}
+    assert found.count() == 200 and found.rdd.getNumPartitions() >= 20
