@@ -29,7 +29,6 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",  # a header in another order fails the load
-    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",
@@ -64,15 +63,25 @@ def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, text.isNotNull() & ~ok
 
 
+def _fields_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a line is not a record of its own: it opens or closes a quoted field
+    that goes on in another line, or holds a carriage return before its end."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
+    lines = spark.read.text(path, lineSep="\n")
+    return not lines.where((quotes % 2 == 1) | line.rlike("\r[^\n]")).isEmpty()
+
+
 def read_source_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one table's delivered files and convert them to the declared types.
 
     Next to each column is a ``_bad_<column>`` flag, true where a non-empty
-    field does not convert.
+    field does not convert.  Files are read in parts by many tasks, and each as a
+    whole only where fields hold line breaks.
     """
     schema = SCHEMAS[table]
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.options(**CSV_OPTIONS).schema(text_schema).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS, multiLine=_fields_span_lines(spark, path)).schema(text_schema).csv(path)
     cols, bad = [], []
     for f in schema.fields:
         value, is_bad = _typed(F.col(f.name), f.dataType)

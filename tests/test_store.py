@@ -14,7 +14,7 @@ from playerpulse.plans import fact_store
 from playerpulse.schemas import SCHEMAS
 from playerpulse.session import run_dir
 from playerpulse.sources import store
-from playerpulse.sources.csv_load import TIMESTAMP_FORMAT, MalformedSourceError, load_source_files
+from playerpulse.sources.csv_load import TIMESTAMP_FORMAT, MalformedSourceError, load_source_files, read_source_csv
 from playerpulse.sources.tables import read_tables, scan_table
 
 
@@ -70,6 +70,20 @@ def test_delivered_files_load_as_they_are(spark, odd):
         assert found.dtypes == df.dtypes and rows(found) == rows(df)
 
 
+def test_large_files_are_read_in_parts(spark):
+    path, most = run_dir(spark, "delivered"), "spark.sql.files.maxPartitionBytes"
+    bonuses = spark.range(5000).selectExpr("id bonus_id", "id player_id", "1L campaign_id", "date'2026-01-02' bonus_date", "1.25 bonus_amount", "'a, \"b\"' bonus_status")
+    deliver(bonuses.coalesce(1), path)
+    before = spark.conf.get(most)
+    spark.conf.set(most, "20k")
+    try:
+        found = read_source_csv(spark, path, "bonuses")
+        assert found.rdd.getNumPartitions() > 5
+        assert rows(found.select(bonuses.columns)) == rows(bonuses)
+    finally:
+        spark.conf.set(most, before)
+
+
 CAMPAIGN = "campaign_id string, campaign_name string, campaign_type string, start_date string, end_date string"
 
 
