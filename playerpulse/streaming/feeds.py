@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from playerpulse.schemas import SCHEMAS
-from playerpulse.sources.store import replace_partitions
+from playerpulse.sources.store import read_if_written, replace_partitions
 from playerpulse.sources.tables import conform
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
@@ -74,8 +74,13 @@ class ChangeLog:
     def add(self, rows: DataFrame, number: int) -> None:
         replace_partitions(rows.withColumn(self.BATCH, F.lit(number)), self.path, self.BATCH)
 
-    def latest(self, spark: SparkSession) -> DataFrame:
+    def added(self, spark: SparkSession, number: int) -> DataFrame | None:
+        """The stored rows of a micro-batch, or None if it had none."""
+        return read_if_written(spark, f"{self.path}/{self.BATCH}={number}")
+
+    def latest(self, spark: SparkSession, *columns: str) -> DataFrame:
+        """The latest row for each key, or only ``columns`` of it."""
         log = spark.read.parquet(self.path)
-        columns = [c for c in log.columns if c != self.BATCH]
+        columns = columns or [c for c in log.columns if c != self.BATCH]
         newest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), self.BATCH).alias("row"))
         return newest.select("row.*")

@@ -105,7 +105,7 @@ def stream_player_kpis(
     """Keep the per-player KPI table current as sessions and payments arrive.
 
     The checkpoint holds totals for each player.  A micro-batch writes the new KPI
-    rows of the players it has rows of; ``on_change`` gets them as well, with the
+    rows of the players it has rows of; ``on_change`` gets them as stored, with the
     number of the batch.  The table starts with all players, from batch -1.
     """
     table = ChangeLog(f"{folder}/player_kpis", ["player_id"])
@@ -113,7 +113,7 @@ def stream_player_kpis(
     known = players.select(*kpis.PLAYER_COLUMNS).join(costs, "player_id", "left")
     sessions, payments = (read_feed(spark, feeds[t], t, files_per_trigger) for t in ("play_sessions", "payment_txns"))
     totals = player_totals(sessions, payments, w)
-    if read_if_written(spark, f"{table.path}/{table.BATCH}=-1") is None:
+    if table.added(spark, -1) is None:
         nothing = spark.createDataFrame([], totals.schema)
         table.add(kpis.finish_player_kpis(known.join(nothing, "player_id", "left"), w), -1)
 
@@ -121,7 +121,8 @@ def stream_player_kpis(
         changed = kpis.finish_player_kpis(known.join(batch, "player_id"), w)
         table.add(changed, number)
         if on_change:
-            on_change(changed, number)
+            stored = table.added(spark, number)
+            on_change(changed.limit(0) if stored is None else stored, number)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(cached(upsert)), checkpoint)
     return table.latest(spark)
@@ -154,18 +155,22 @@ def stream_abuse_alerts(
         first = spark.read.parquet(f"{folder}/player_kpis/{batch}=-1")
         return first.where(F.col("bonus_abuse_flag") != NORMAL).select("player_id", "bonus_abuse_flag")
 
+    def store(flags: DataFrame, number: int) -> None:
+        write_table(flags.where(F.col("bonus_abuse_flag") != NORMAL).drop("previous_flag"), f"{flagged}/{batch}={number}")
+        new = flags.where(F.col("bonus_abuse_flag") != F.col("previous_flag"))
+        replace_partitions(new.withColumn(batch, F.lit(number)), changes, batch)
+
     def compare(changed: DataFrame, number: int) -> None:
         was = before(number)
         now = changed.select("player_id", F.col("bonus_abuse_flag").alias("flag"))
-        both = was.join(now, "player_id", "full_outer")
         flag = F.coalesce("flag", "bonus_abuse_flag")
         previous = F.coalesce("bonus_abuse_flag", F.lit(NORMAL))
-        write_table(both.where(flag != NORMAL).select("player_id", flag.alias("bonus_abuse_flag")), f"{flagged}/{batch}={number}")
-        new = both.where(flag != previous).select("player_id", flag.alias("bonus_abuse_flag"), previous.alias("previous_flag"))
-        replace_partitions(new.withColumn(batch, F.lit(number)), changes, batch)
+        either = was.join(now, "player_id", "full_outer").where((flag != NORMAL) | (previous != NORMAL))
+        cached(store)(either.select("player_id", flag.alias("bonus_abuse_flag"), previous.alias("previous_flag")), number)
 
-    latest = stream_player_kpis(spark, feeds, players, bonuses, folder, checkpoint, w, files_per_trigger, compare)
-    return latest.where(F.col("bonus_abuse_flag") != NORMAL).select("player_id", "bonus_abuse_flag")
+    stream_player_kpis(spark, feeds, players, bonuses, folder, checkpoint, w, files_per_trigger, compare)
+    latest = ChangeLog(f"{folder}/player_kpis", ["player_id"]).latest(spark, "player_id", "bonus_abuse_flag")
+    return latest.where(F.col("bonus_abuse_flag") != NORMAL)
 
 
 def month_totals(sessions: DataFrame, payments: DataFrame, w: ReportWindow) -> DataFrame:
