@@ -21,6 +21,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from playerpulse import config as C
 from playerpulse.config import NORMAL, Q1_2026, ReportWindow
@@ -107,15 +108,13 @@ def stream_player_kpis(
     The checkpoint holds totals for each player.  A micro-batch writes the new KPI
     rows of the players it has rows of; ``on_change`` gets them as stored, with the
     number of the batch.  The table starts with all players, from batch -1.
+    Players and their bonus costs are worked out once a run and kept on disk for it.
     """
     table = ChangeLog(f"{folder}/player_kpis", ["player_id"])
     costs = bonus_rollup(bonuses, w).where(F.col("player_id").isNotNull())
-    known = players.select(*kpis.PLAYER_COLUMNS).join(costs, "player_id", "left")
+    known = players.select(*kpis.PLAYER_COLUMNS).join(costs, "player_id", "left").persist(StorageLevel.DISK_ONLY)
     sessions, payments = (read_feed(spark, feeds[t], t, files_per_trigger) for t in ("play_sessions", "payment_txns"))
     totals = player_totals(sessions, payments, w)
-    if table.added(spark, -1) is None:
-        nothing = spark.createDataFrame([], totals.schema)
-        table.add(kpis.finish_player_kpis(known.join(nothing, "player_id", "left"), w), -1)
 
     def upsert(batch: DataFrame, number: int) -> None:
         changed = kpis.finish_player_kpis(known.join(batch, "player_id"), w)
@@ -124,7 +123,13 @@ def stream_player_kpis(
             stored = table.added(spark, number)
             on_change(changed.limit(0) if stored is None else stored, number)
 
-    run_available(totals.writeStream.outputMode("update").foreachBatch(cached(upsert)), checkpoint)
+    try:
+        if table.added(spark, -1) is None:
+            nothing = spark.createDataFrame([], totals.schema)
+            table.add(kpis.finish_player_kpis(known.join(nothing, "player_id", "left"), w), -1)
+        run_available(totals.writeStream.outputMode("update").foreachBatch(cached(upsert)), checkpoint)
+    finally:
+        known.unpersist()
     return table.latest(spark)
 
 
