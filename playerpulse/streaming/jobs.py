stream_monthly_kpis: add up bonus costs once a run

Symptom: Every micro-batch read all bonuses again to get the same few monthly costs.
Evidence: On 1.7 million sessions, 3.4 million payments and 550,000 bonuses, Spark's event log showed 9.0 million rows read, 67 stages and 43 CPU seconds.
Fix: The costs, one row for each month, are kept until the run ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1043 -> 1196 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.31 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5849 -> 2731 s, shuffle 12.00 -> 12.00 GB, spill 0.00 -> 0.00 GB, read 19.97 -> 19.39 GB, longest task 174 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1258 -> 1093 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -206,9 +206,9 @@ def stream_monthly_kpis(
 ) -> DataFrame:
     """Keep the monthly KPI table current; a late row updates the month of its own
     business date, however late it is, and only the months a batch has rows of
-    are written."""
+    are written.  The bonus costs of the months are added up once a run."""
     path, zero = f"{folder}/monthly_kpis", money(zero_money())
-    costs = bonuses_in_window(bonuses, w).groupBy(month_of("bonus_date").alias("month")).agg(redeemed_cost().alias("bonus_cost"))
+    costs = bonuses_in_window(bonuses, w).groupBy(month_of("bonus_date").alias("month")).agg(redeemed_cost().alias("bonus_cost")).persist()
 
     def upsert(batch: DataFrame, number: int) -> None:
         cost = F.coalesce("bonus_cost", zero)
@@ -225,7 +225,10 @@ def stream_monthly_kpis(
 
     sessions, payments = (read_feed(spark, feeds[t], t, files_per_trigger) for t in ("play_sessions", "payment_txns"))
     totals = month_totals(sessions, payments, w)
-    run_available(totals.writeStream.outputMode("update").foreachBatch(cached(upsert)), checkpoint)
+    try:
+        run_available(totals.writeStream.outputMode("update").foreachBatch(cached(upsert)), checkpoint)
+    finally:
+        costs.unpersist()
     return spark.read.parquet(path).drop("stored_month").orderBy("month")
 
 

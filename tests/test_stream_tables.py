@@ -104,8 +104,8 @@ def test_flags_follow_odd_rows_and_changes_are_read_as_stored(spark, made, monke
     ]
 
 
-def test_players_are_read_once_for_all_batches_of_a_run(spark, made):
-    players, bonuses, parts = made
+def counting_rows(spark, df):
+    """``df`` and the number of its rows that have been computed so far."""
     read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -113,9 +113,14 @@ def test_players_are_read_once_for_all_batches_of_a_run(spark, made):
             read.add(b.num_rows)
             yield b
 
+    return df.mapInArrow(counted, df.schema), read
+
+
+def test_players_are_read_once_for_all_batches_of_a_run(spark, made):
+    players, bonuses, parts = made
     *_, feeds = deliver(spark, parts)
     folder, state = run_dir(spark, "tables"), run_dir(spark, "state")
-    watched = players.mapInArrow(counted, players.schema)
+    watched, read = counting_rows(spark, players)
     found = streams.stream_player_kpis(spark, feeds, watched, bonuses, folder, state, files_per_trigger=1)
     assert read.value == players.count()
     assert {r["batch"] for r in spark.read.parquet(f"{folder}/player_kpis").select("batch").collect()} == {-1, 0, 1}
@@ -123,6 +128,16 @@ def test_players_are_read_once_for_all_batches_of_a_run(spark, made):
     assert rows(found) == rows(kpis.player_kpis(players, *arrived, bonuses))
 
 
+def test_bonuses_are_read_once_for_all_batches_of_a_run(spark, made):
+    _, bonuses, parts = made
+    *_, feeds = deliver(spark, parts)
+    watched, read = counting_rows(spark, bonuses)
+    found = streams.stream_monthly_kpis(spark, feeds, watched, run_dir(spark, "tables"), run_dir(spark, "state"), files_per_trigger=1)
+    assert read.value == bonuses.count()
+    arrived = [spark.read.parquet(feeds[name]) for name in ("play_sessions", "payment_txns")]
+    assert rows(found) == rows(kpis.monthly_kpis(*arrived, bonuses))
+
+
 def test_latest_rows_can_be_read_in_part(spark):
     log = ChangeLog(run_dir(spark, "log"), ["k"])
     for number in (0, 1):
